@@ -93,14 +93,14 @@ def cohort_sides(wh: Warehouse, note_rows: DataFrame | None = None) -> CohortSid
     )
 
 
-def join_sides(sides: CohortSides) -> DataFrame:
-    """Join the sides into the 18 raw cohort columns."""
+def join_sides(sides: CohortSides, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Join the sides into the 18 raw cohort columns (plus ``extra`` note-side columns)."""
     joined = (
         sides.notes.join(sides.demographics, ["hadm_id", "subject_id"], "inner")
         .join(sides.labs, "hadm_id", "left")
         .join(sides.diagnoses, "hadm_id", "left")
     )
-    return joined.drop(*[c for c in SENSITIVE_COLUMNS if c in joined.columns]).select(*RAW_COHORT_COLUMNS)
+    return joined.drop(*[c for c in SENSITIVE_COLUMNS if c in joined.columns]).select(*RAW_COHORT_COLUMNS, *extra)
 
 
 def assemble_cohort(wh: Warehouse, limit: int | None = None, note_rows: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from wardflow.functions.scalar import abnormal_ratio, coerce_decimal, parse_code
 from wardflow.functions.text import char_length, count_suffix_tokens, count_terms, has_any_word, sentence_count
 from wardflow.operators import bias, cohort as co, profile, quality, scale, split
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot, fit_vocabulary
+from wardflow.operators.labs import quarantine_rows
 from wardflow.operators.notes import (
     KEYWORD_LEXICONS,
     SECTION_LEXICONS,
@@ -219,30 +220,11 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
-def lab_quarantine_rows(labs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per ``row_id`` with every reason it fails, ``quarantined`` and ``repeats``."""
-    known = F.broadcast(items.select("itemid").distinct().withColumn("known", F.lit(True)))
-    tagged = labs.join(known, "itemid", "left")
-    blank = F.col("value").isNull() | F.col("value").rlike(r"^(?U)[\s\x1c-\x1f]*$")
-    reasons = F.concat_ws(
-        ",",
-        F.when(F.col("hadm_id").isNull(), F.lit("no_admission")),
-        F.when(F.col("known").isNull(), F.lit("unknown_item")),
-        F.when(blank, F.lit("no_value")),
-        F.when(~blank & coerce_decimal("value").isNull(), F.lit("non_numeric")),
-    )
-    per_row = tagged.select(*labs.columns, reasons.alias("reasons"))
-    return per_row.groupBy("row_id").agg(
-        *[F.any_value(c).alias(c) for c in per_row.columns if c != "row_id"],
-        (F.count(F.lit(1)) - 1).cast("bigint").alias("repeats"),
-    ).withColumn("quarantined", F.col("reasons") != F.lit(""))
-
-
 def lab_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and quarantined lab rows with reasons; both written as separate tables."""
     wh = _wh(spark, data_dir)
     out = scratch_dir(spark, "lab_value_quarantine")
-    rows = lab_quarantine_rows(wh.table("labevents"), wh.table("d_labitems"))
+    rows = quarantine_rows(wh.table("labevents"), wh.table("d_labitems"))
     rows = materialize(rows, f"{out}/all")
     rows.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode("overwrite").parquet(f"{out}/clean")
     rows.where(F.col("quarantined")).write.mode("overwrite").parquet(f"{out}/quarantine")
