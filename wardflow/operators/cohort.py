@@ -27,10 +27,15 @@ class JoinCardinalityError(ValueError):
 def dedupe_copies(df: DataFrame, key: str = "row_id") -> DataFrame:
     """Keep one row per ``key`` when rows sharing it are exact copies.
 
-    ``dropDuplicates`` aggregates map-side first, so even a key with a huge group of
-    copies shuffles at most one row per input partition.
+    Copies agree in every column, so a plain ``distinct`` over the selected columns keeps
+    exactly one row per ``key``. It plans as a hash aggregate with no buffers (unlike
+    ``dropDuplicates``, whose ``first()`` buffers force a sort-based aggregate for string
+    columns) and combines map-side, so even a huge group of copies shuffles at most one
+    row per input partition. ``key`` documents the identifying column.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 def filter_category(df: DataFrame, value: str = DISCHARGE_CATEGORY, col: str = "category") -> DataFrame:
@@ -251,13 +256,18 @@ def join_sides_report(sides: Sequence[tuple[str, Sequence[str], DataFrame]]) ->
     return out.withColumn("ok", F.col("repeated_keys") == 0)
 
 
-def assert_one_to_one(report: DataFrame) -> list[dict]:
-    """Collect a (small) join-side report and raise if any side repeats a key."""
-    rows = [r.asDict() for r in report.collect()]
+def raise_on_repeated_keys(rows: Sequence[dict]) -> None:
+    """Raise :class:`JoinCardinalityError` if a row of a join-side report is not ok."""
     bad = [r for r in rows if not r["ok"]]
     if bad:
         desc = ", ".join(f"{r['side']} ({r['key_columns']}): {r['repeated_keys']} repeated" for r in bad)
         raise JoinCardinalityError(f"one-to-one join violated: {desc}")
+
+
+def assert_one_to_one(report: DataFrame) -> list[dict]:
+    """Collect a (small) join-side report and raise if any side repeats a key."""
+    rows = [r.asDict() for r in report.collect()]
+    raise_on_repeated_keys(rows)
     return rows
 
 

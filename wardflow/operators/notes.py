@@ -148,4 +148,4 @@ def note_text_features(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     normed = normalize_notes(notes.select("row_id", "text"))
     feats = text_features(normed, lexicon, "text_norm")
-    return feats.select(*NOTE_FEATURE_COLUMNS).dropDuplicates(["row_id"])
+    return feats.select(*NOTE_FEATURE_COLUMNS).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import cohort as co
 from wardflow.operators.quality import cohort_checks
-from wardflow.sources.files import materialize, write_report
+from wardflow.sources.files import materialize, write_and_read_report
 from wardflow.sources.tables import Warehouse
 
 RAW_COHORT_COLUMNS = (
@@ -143,11 +143,9 @@ def build_cohort(
         labs=materialize(sides.labs, f"{stage}/lab_rollup"),
         diagnoses=materialize(sides.diagnoses, f"{stage}/diagnosis_rollup"),
     )
-    report = sides.report()
-    write_report(report, f"{out_dir}/reports/join_check")
-    join_rows = co.assert_one_to_one(report)
+    join_rows = write_and_read_report(sides.report(), f"{out_dir}/reports/join_check")
+    co.raise_on_repeated_keys(join_rows)
     path = f"{out_dir}/raw_cohort"
     cohort = materialize(join_sides(sides), path)
-    checks = cohort_checks(cohort)
-    write_report(checks, f"{out_dir}/reports/cohort_checks")
-    return CohortBuild(cohort, join_rows, [r.asDict() for r in checks.collect()], path)
+    checks = write_and_read_report(cohort_checks(cohort), f"{out_dir}/reports/cohort_checks")
+    return CohortBuild(cohort, join_rows, checks, path)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from wardflow.functions.scalar import coerce_integer
 from wardflow.functions.text import char_length, normalize_text, normalized_token_count
 from wardflow.operators.quality import cleaned_checks
-from wardflow.sources.files import materialize, write_report
+from wardflow.sources.files import materialize, write_and_read_report
 
 CLEANED_COLUMNS = (
     "subject_id",
@@ -122,12 +122,9 @@ class CleanRun:
 
 def clean_cohort(raw: DataFrame, out_dir: str, min_chars: int = MIN_CHARS) -> CleanRun:
     """Run the cleaning job: funnel, cleaned table (overwritten on rerun) and checks report."""
-    funnel_df = cleaning_funnel(raw, min_chars)
-    funnel = funnel_df.collect()[0].asDict()
-    write_report(funnel_df, f"{out_dir}/reports/cleaning_funnel")
+    funnel = write_and_read_report(cleaning_funnel(raw, min_chars), f"{out_dir}/reports/cleaning_funnel")[0]
     cleaned = clean_rows(raw, min_chars, dedupe=funnel["dropped_duplicate"] > 0)
     path = f"{out_dir}/cleaned_cohort"
     cleaned = materialize(cleaned, path)
-    checks = cleaned_checks(cleaned)
-    write_report(checks, f"{out_dir}/reports/cleaned_checks")
-    return CleanRun(cleaned, funnel, [r.asDict() for r in checks.collect()], path)
+    checks = write_and_read_report(cleaned_checks(cleaned), f"{out_dir}/reports/cleaned_checks")
+    return CleanRun(cleaned, funnel, checks, path)

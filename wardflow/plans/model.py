@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wardflow.operators import bias, quality, scale, split
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary
-from wardflow.sources.files import materialize, write_csv, write_parquet, write_report
+from wardflow.sources.files import materialize, read_report, write_and_read_report, write_csv, write_parquet, write_report
 
 ADM_PREFIX = "adm"
 
@@ -56,10 +56,10 @@ class ValidationRun:
 def validate_features(features: DataFrame, out_dir: str, strict: bool = False) -> ValidationRun:
     """Write the validation report (JSON) and row issues; in strict mode fail afterwards on
     missing critical columns or repeated keys."""
-    report = quality.validation_report(features)
-    write_report(report, f"{out_dir}/reports/validation")
+    path = f"{out_dir}/reports/validation"
+    rows = write_and_read_report(quality.validation_report(features), path)
+    report = read_report(features.sparkSession, path, quality.VALIDATION_SCHEMA)
     issues = materialize(quality.row_issues(features), f"{out_dir}/row_issues")
-    rows = [r.asDict() for r in report.collect()]
     if strict:
         quality.enforce_strict(rows)
     return ValidationRun(report, issues, rows)
@@ -141,8 +141,10 @@ def split_dataset(
     write_parquet(assigned, path, partition_by=["split"])
     assigned = features.sparkSession.read.parquet(path)
     adm = [n for n in vocabulary_from_features(assigned).indicators() if n.startswith(ADM_PREFIX + "_")] if "indicators" in assigned.columns else []
-    report = split.split_report(assigned, group_key, names=adm)
-    write_report(report, f"{out_dir}/reports/split")
+    report_df = split.split_report(assigned, group_key, names=adm)
+    report_path = f"{out_dir}/reports/split"
+    write_report(report_df, report_path)
+    report = read_report(features.sparkSession, report_path, report_df.schema)
     return SplitRun(assigned, report, {s: f"{path}/split={s}" for s in split.SPLITS})
 
 

@@ -85,7 +85,7 @@ def _note_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexicon]:
 def sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences per note: non-blank pieces between runs of sentence punctuation."""
     notes, _ = _note_rows(spark, data_dir)
-    return notes.select("row_id", sentence_count("text").alias("sentences")).dropDuplicates(["row_id"])
+    return notes.select("row_id", sentence_count("text").alias("sentences")).distinct()
 
 
 def lexicon_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +93,14 @@ def lexicon_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     low = F.lower("text")
     cols = [count_terms(low, lex.get(name)).alias(col) for col, name in KEYWORD_LEXICONS.items()]
-    return notes.select("row_id", *cols).dropDuplicates(["row_id"])
+    return notes.select("row_id", *cols).distinct()
 
 
 def med_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per note that end with a drug-name suffix."""
     notes, lex = _note_rows(spark, data_dir)
     hits = count_suffix_tokens(F.lower("text"), lex.get(SUFFIX_LEXICON)).alias("kw_med_suffix_hits")
-    return notes.select("row_id", hits).dropDuplicates(["row_id"])
+    return notes.select("row_id", hits).distinct()
 
 
 def section_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def section_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     low = F.lower("text")
     cols = [has_any_word(low, lex.get(name)).alias(col) for col, name in SECTION_LEXICONS.items()]
-    return notes.select("row_id", *cols).dropDuplicates(["row_id"])
+    return notes.select("row_id", *cols).distinct()
 
 
 def negation_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +116,14 @@ def negation_density(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     normed = normalize_notes(notes)
     cols = negation_columns(F.lower("text_norm"), F.col("text_tokens"), lex)
-    return normed.select("row_id", *cols).dropDuplicates(["row_id"])
+    return normed.select("row_id", *cols).distinct()
 
 
 def note_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters per token and long-note flag of each normalised note."""
     notes, _ = _note_rows(spark, data_dir)
     normed = normalize_notes(notes)
-    return normed.select("row_id", *shape_columns(F.col("text_chars"), F.col("text_tokens"))).dropDuplicates(["row_id"])
+    return normed.select("row_id", *shape_columns(F.col("text_chars"), F.col("text_tokens"))).distinct()
 
 
 def note_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def note_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of normalised note length per category; n, min and max exact."""
     notes = _wh(spark, data_dir).table("noteevents", ["row_id", "category", "text"])
-    normed = normalize_notes(notes).select("row_id", "category", "text_chars").dropDuplicates(["row_id"])
+    normed = normalize_notes(notes).select("row_id", "category", "text_chars").distinct()
     q = F.percentile_approx("text_chars", [0.25, 0.5, 0.75], accuracy)
     return normed.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
@@ -189,7 +189,7 @@ def coerce_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported lab values parsed as numbers, and whether they agree with ``valuenum``."""
     labs = _wh(spark, data_dir).table("labevents", ["row_id", "value", "valuenum"])
     parsed = labs.select("row_id", "value", coerce_decimal("value").alias("value_num"), "valuenum")
-    return parsed.select("row_id", "value", "value_num", F.equal_null("value_num", "valuenum").alias("agrees")).dropDuplicates(["row_id"])
+    return parsed.select("row_id", "value", "value_num", F.equal_null("value_num", "valuenum").alias("agrees")).distinct()
 
 
 def lab_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -358,7 +358,9 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cleaning --------------------------------------------------------------------------
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_rows(acquire.assemble_cohort(_wh(spark, data_dir)))
+    """The cleaned cohort, computed once and read back, for queries that scan it many times."""
+    rows = clean.clean_rows(acquire.assemble_cohort(_wh(spark, data_dir)))
+    return materialize(rows, scratch_dir(spark, "cleaned") + "/cleaned_cohort")
 
 
 def clean_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,9 +414,11 @@ def decode_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str, with_sections: bool) -> DataFrame:
+    """The feature rows, computed once and read back."""
     wh = _wh(spark, data_dir)
-    cleaned = clean.clean_rows(acquire.assemble_cohort(wh))
-    return feat.engineer_rows(cleaned, _lexicon(wh), _vocabulary(cleaned), with_sections)
+    cleaned = _cleaned(spark, data_dir)
+    rows = feat.engineer_rows(cleaned, _lexicon(wh), _vocabulary(cleaned), with_sections)
+    return materialize(rows, scratch_dir(spark, "features") + "/features")
 
 
 def _feature_job(spark: SparkSession, data_dir: str, with_sections: bool) -> feat.FeatureRun:
@@ -438,7 +442,7 @@ def engineer_features_with_sections(spark: SparkSession, data_dir: str) -> DataF
 def note_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note length and sentence count per admission language among usable cleaned notes."""
     wh = _wh(spark, data_dir)
-    cleaned = clean.clean_rows(acquire.assemble_cohort(wh))
+    cleaned = _cleaned(spark, data_dir)
     feats = feat.engineer_rows(cleaned, _lexicon(wh), _vocabulary(cleaned), False)
     joined = feats.select("hadm_id", "text_chars", "sentences").join(cleaned.select("hadm_id", "language"), "hadm_id")
     return joined.groupBy("language").agg(
@@ -452,7 +456,7 @@ def note_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features in their fixed order."""
     wh = _wh(spark, data_dir)
-    cleaned = clean.clean_rows(acquire.assemble_cohort(wh))
+    cleaned = _cleaned(spark, data_dir)
     vocab = _vocabulary(cleaned)
     feats = feat.engineer_rows(cleaned, _lexicon(wh), vocab, True)
     order = model.model_feature_order(feats, vocab)
@@ -461,7 +465,7 @@ def feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scale.ScalerStats]:
     wh = _wh(spark, data_dir)
-    cleaned = clean.clean_rows(acquire.assemble_cohort(wh))
+    cleaned = _cleaned(spark, data_dir)
     vocab = _vocabulary(cleaned)
     feats = feat.engineer_rows(cleaned, _lexicon(wh), vocab, True)
     stats = scale.fit_scaler(feats, scale.numeric_features(feats), vocab.indicators())

@@ -92,6 +92,16 @@ def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.coalesce(1).write.mode(mode).json(path)
 
 
+def write_and_read_report(df: DataFrame, path: str) -> list[dict]:
+    """Write a small report once and return its rows, read back from the written file.
+
+    Collecting the written JSON instead of the report itself avoids computing the
+    report a second time.
+    """
+    write_report(df, path)
+    return [r.asDict(recursive=True) for r in read_report(df.sparkSession, path, df.schema).collect()]
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a report written by :func:`write_report` with its declared schema."""
     return spark.read.schema(schema).json(path)
