@@ -220,6 +220,28 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
+def lab_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab item and reported unit: results, the unit's share of the item's results, units per item.
+
+    Items charted in several units cannot have their values compared directly; this
+    finds them. Counts combine map-side, so the item holding a tenth of all results
+    reduces to one row per unit before the shuffle; the per-item totals are a second
+    small aggregation joined back by item.
+    """
+    wh = _wh(spark, data_dir)
+    labs = co.dedupe_copies(wh.table("labevents", ["row_id", "itemid", "valueuom"]))
+    per_unit = labs.groupBy("itemid", "valueuom").agg(F.count(F.lit(1)).cast("bigint").alias("results"))
+    per_item = per_unit.groupBy("itemid").agg(
+        F.sum("results").alias("item_results"), F.count("valueuom").cast("bigint").alias("units")
+    )
+    items = F.broadcast(wh.table("d_labitems", ["itemid", "label"]))
+    return (
+        per_unit.join(per_item, "itemid")
+        .join(items, "itemid", "left")
+        .select("itemid", "label", "valueuom", "results", (F.col("results") / F.col("item_results")).alias("share"), "units")
+    )
+
+
 def lab_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and quarantined lab rows with reasons; both written as separate tables."""
     wh = _wh(spark, data_dir)
