@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import age_at_event
@@ -78,8 +78,12 @@ def longest_per_key(
 
 
 def longest_note_per_admission(notes: DataFrame) -> DataFrame:
-    """Longest discharge summary per admission: ``hadm_id, row_id, subject_id, original_length``."""
-    best = longest_per_key(discharge_notes(notes))
+    """Longest discharge summary per admission: ``hadm_id, row_id, subject_id, original_length``.
+
+    Copies of a note cannot change the maximum, so no dedupe runs before it.
+    """
+    kept = filter_category(notes).where(F.col("hadm_id").isNotNull())
+    best = longest_per_key(kept.select("row_id", "subject_id", "hadm_id", "text"))
     return best.select("hadm_id", "row_id", "subject_id", "original_length")
 
 
@@ -158,40 +162,68 @@ def labeled_lab_events(labs: DataFrame, items: DataFrame) -> DataFrame:
     return labeled.select("row_id", "hadm_id", "itemid", "label", "value", "valueuom", "flag", "charttime")
 
 
-def _first_n_joined(pairs: str, n: int, sep: str) -> F.Column:
-    """Join the ``value`` fields of the first ``n`` structs of a sorted array."""
-    return F.array_join(F.transform(F.slice(F.array_sort(F.col(pairs)), 1, n), lambda s: s["value"]), sep)
+def first_n_joined(per_value: DataFrame, key: str, order: str, value: str, n: int, sep: str, sums: Sequence[str] = ()) -> DataFrame:
+    """Per ``key``: the first ``n`` values by ``order`` joined by ``sep``, plus totals of ``sums``.
+
+    ``per_value`` holds one row per (key, value). A window over each key's values keeps
+    the list of the last ``n`` values up to each row; at position ``min(n, values)`` that
+    list is exactly the first values, so no grouped ``collect_list`` is needed and no
+    list grows beyond ``n``. Each window partition holds one key's distinct values, a set
+    bounded by the value dictionary.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = per_value.select(
+        key,
+        F.row_number().over(w).alias("_pos"),
+        F.collect_list(value).over(w.rowsBetween(-(n - 1), Window.currentRow)).alias("_values"),
+        F.count(F.lit(1)).over(whole).alias("_count"),
+        *[F.sum(c).over(whole).cast("bigint").alias(c) for c in sums],
+    )
+    last = ranked.where(F.col("_pos") == F.least(F.lit(n), F.col("_count")))
+    return last.select(key, F.array_join("_values", sep).alias("_joined"), *sums)
+
+
+def lab_events_per_row(labs: DataFrame) -> DataFrame:
+    """Admission lab results, one row per ``row_id``, keeping only what the rollup uses.
+
+    Copies agree in every column, so per-``row_id`` minima recover the row; all buffers
+    are fixed-width, which keeps this a hash aggregate combined map-side.
+    """
+    return (
+        labs.where(F.col("hadm_id").isNotNull())
+        .groupBy("row_id")
+        .agg(
+            F.min("hadm_id").alias("hadm_id"),
+            F.min("itemid").alias("itemid"),
+            F.min("charttime").alias("charttime"),
+            F.max((F.col("flag") == F.lit(ABNORMAL_FLAG)).cast("int")).alias("abnormal"),
+        )
+    )
 
 
 def rollup_labs(labeled: DataFrame, n: int = 10, key: str = "hadm_id") -> DataFrame:
     """Per admission: first ``n`` distinct labels, abnormal count and total count.
 
-    Labels are ordered by each label's earliest event (``charttime``, then ``itemid``, then
-    ``row_id``). First level aggregates by (admission, label) with map-side combining; the
-    second level gathers at most one entry per distinct label of the admission, a set
-    bounded by the fixed dictionary.
+    ``labeled`` has one row per result with ``label``, ``charttime``, ``itemid``,
+    ``row_id`` and either ``flag`` or a 0/1 ``abnormal``. Labels are ordered by each
+    label's earliest event (``charttime``, then ``itemid``, then ``row_id``). The first
+    level aggregates by (admission, label) with map-side combining; the second level
+    is a window over each admission's labels.
     """
+    abnormal = F.col("abnormal") if "abnormal" in labeled.columns else (F.col("flag") == F.lit(ABNORMAL_FLAG)).cast("int")
     per_label = labeled.groupBy(key, "label").agg(
         F.min(F.struct("charttime", "itemid", "row_id")).alias("first"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("flag") == F.lit(ABNORMAL_FLAG)).alias("abnormal"),
-    )
-    per_key = per_label.groupBy(key).agg(
-        F.collect_list(F.struct(F.col("first").alias("order"), F.col("label").alias("value"))).alias("pairs"),
-        F.sum("abnormal").cast("bigint").alias("abnormal_lab_count"),
-        F.sum("events").cast("bigint").alias("total_labs"),
-    )
-    return per_key.select(
-        key,
-        _first_n_joined("pairs", n, "; ").alias("lab_summary"),
-        "abnormal_lab_count",
-        "total_labs",
+        F.count(F.lit(1)).alias("total_labs"),
+        F.sum(abnormal).alias("abnormal_lab_count"),
     )
+    out = first_n_joined(per_label, key, "first", "label", n, "; ", ["abnormal_lab_count", "total_labs"])
+    return out.select(key, F.col("_joined").alias("lab_summary"), "abnormal_lab_count", "total_labs")
 
 
 def lab_rollup(labs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """Lab rollup straight from the lab and dictionary tables."""
-    return rollup_labs(labeled_lab_events(labs, items), n)
+    return rollup_labs(join_dictionary(lab_events_per_row(labs), items), n)
 
 
 def rollup_diagnoses(diagnoses: DataFrame, n: int = 5, key: str = "hadm_id") -> DataFrame:
@@ -205,22 +237,15 @@ def rollup_diagnoses(diagnoses: DataFrame, n: int = 5, key: str = "hadm_id") ->
     dx = dedupe_copies(diagnoses.select("row_id", key, "seq_num", "icd9_code"))
     big = F.lit(9223372036854775807)
     per_code = dx.groupBy(key, "icd9_code").agg(
-        F.min("seq_num").alias("first_seq"),
-        F.count("seq_num").alias("with_seq"),
+        F.coalesce(F.min("seq_num"), big).alias("first_seq"),
+        F.count("seq_num").alias("diagnosis_count"),
     )
-    per_key = per_code.groupBy(key).agg(
-        F.collect_list(
-            F.when(
-                F.col("icd9_code").isNotNull(),
-                F.struct(
-                    F.struct(F.coalesce("first_seq", big).alias("seq"), F.col("icd9_code").alias("code")).alias("order"),
-                    F.col("icd9_code").alias("value"),
-                ),
-            )
-        ).alias("pairs"),
-        F.sum("with_seq").cast("bigint").alias("diagnosis_count"),
+    counts = per_code.groupBy(key).agg(F.sum("diagnosis_count").cast("bigint").alias("diagnosis_count"))
+    coded = per_code.where(F.col("icd9_code").isNotNull()).withColumn("order", F.struct("first_seq", "icd9_code"))
+    tops = first_n_joined(coded, key, "order", "icd9_code", n, ", ")
+    return counts.join(tops, key, "left").select(
+        key, F.coalesce(F.col("_joined"), F.lit("")).alias("top_diagnoses"), "diagnosis_count"
     )
-    return per_key.select(key, _first_n_joined("pairs", n, ", ").alias("top_diagnoses"), "diagnosis_count")
 
 
 def scope_to_cohort(df: DataFrame, cohort: DataFrame, key: str = "hadm_id") -> DataFrame:

@@ -69,8 +69,13 @@ class CohortSides:
 
 
 def note_side(notes: DataFrame) -> DataFrame:
-    """Longest discharge note per admission with markers removed and both lengths."""
-    best = co.longest_per_key(co.discharge_notes(notes))
+    """Longest discharge note per admission with markers removed and both lengths.
+
+    Copies of a note cannot change a per-admission maximum, so the notes go straight
+    into the grouped maximum without a separate dedupe of their text.
+    """
+    kept = co.filter_category(notes).where(F.col("hadm_id").isNotNull())
+    best = co.longest_per_key(kept.select("row_id", "subject_id", "hadm_id", "text"))
     cleaned = co.strip_markers(F.col("text"))
     return best.select(
         "hadm_id",

@@ -85,8 +85,10 @@ def scan_table(
     return df
 
 
-# Tables whose rows carry the heavy per-row work (note text, the lab result stream).
-WORK_TABLES = ("noteevents", "labevents")
+# Tables whose rows carry heavy per-row work (regex scans of note text). Tables that
+# are aggregated first (labs, diagnoses) gain nothing from spreading: their scan task
+# only feeds a map-side partial aggregation.
+WORK_TABLES = ("noteevents",)
 
 
 def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:

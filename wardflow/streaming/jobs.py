@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.text import char_length, strip_markers
-from wardflow.operators.cohort import ABNORMAL_FLAG, DISCHARGE_CATEGORY
+from wardflow.operators.cohort import ABNORMAL_FLAG, DISCHARGE_CATEGORY, first_n_joined
 from wardflow.operators.labs import lab_reasons
 from wardflow.operators.notes import NOTE_FEATURE_COLUMNS, Lexicon, normalize_notes, text_features
 from wardflow.sources.keyed import KeyedTable
@@ -175,15 +175,11 @@ def lab_rollup_stream(
         tables.labels.write(batch.select("hadm_id", "label", "first", F.col("events").cast("bigint"), F.col("abnormal").cast("bigint")), batch_id)
         touched = batch.select("hadm_id").distinct()
         current = tables.labels.current(up_to=batch_id).join(touched, "hadm_id", "left_semi")
-        rollup = current.groupBy("hadm_id").agg(
-            F.collect_list(F.struct(F.col("first").alias("order"), F.col("label").alias("value"))).alias("pairs"),
-            F.sum("abnormal").cast("bigint").alias("abnormal_lab_count"),
-            F.sum("events").cast("bigint").alias("total_labs"),
-        ).select(
+        rollup = first_n_joined(current, "hadm_id", "first", "label", n, "; ", ["abnormal", "events"]).select(
             "hadm_id",
-            F.array_join(F.transform(F.slice(F.array_sort("pairs"), 1, n), lambda s: s["value"]), "; ").alias("lab_summary"),
-            "abnormal_lab_count",
-            "total_labs",
+            F.col("_joined").alias("lab_summary"),
+            F.col("abnormal").alias("abnormal_lab_count"),
+            F.col("events").alias("total_labs"),
         )
         tables.rollup.write(rollup, batch_id)
 
