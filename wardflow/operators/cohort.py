@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import age_at_event
 from wardflow.functions.text import char_length, count_markers, strip_markers
+from wardflow.operators.joins import bounded_broadcast
 
 DISCHARGE_CATEGORY = "Discharge summary"
 ABNORMAL_FLAG = "abnormal"
@@ -145,12 +146,12 @@ def join_demographics(patients: DataFrame, admissions: DataFrame, cap: int = 89)
 
 
 def join_dictionary(events: DataFrame, items: DataFrame, key: str = "itemid") -> DataFrame:
-    """Label events from a fixed-size dictionary; events of unknown items drop out.
+    """Label events from a dictionary; events of unknown items drop out.
 
-    The dictionary is a fixed reference table (hundreds of rows), so it is broadcast and
-    the large event side is never shuffled for this join.
+    The dictionary is a reference table of hundreds of rows; after a size check it is
+    broadcast, so the large event side is never shuffled for this join.
     """
-    return events.join(F.broadcast(items.select(key, "label")), key, "inner")
+    return events.join(bounded_broadcast(items.select(key, "label")), key, "inner")
 
 
 def labeled_lab_events(labs: DataFrame, items: DataFrame) -> DataFrame:

@@ -57,8 +57,11 @@ def fit_vocabulary(df: DataFrame, specs: Sequence[OneHotSpec] = DEMOGRAPHIC_ONE_
         F.count(F.lit(1)).alias("n")
     )
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).join(F.broadcast(spec_df), "column_name")
-    top = ranked.where(F.col("rank") <= F.col("k"))
+    # A literal bound lets Spark keep only the top values of each column per partition
+    # before the shuffle; the per-column k is applied after.
+    max_k = max(s.k for s in specs)
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_k)
+    top = ranked.join(F.broadcast(spec_df), "column_name").where(F.col("rank") <= F.col("k"))
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
     kept_real = top.where(F.col("value") != F.lit(OTHER)).groupBy("column_name").agg(F.sum("n").alias("kept"))
     other = (

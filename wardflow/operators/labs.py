@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import coerce_decimal
+from wardflow.operators.joins import bounded_broadcast
 
 # Reasons in the order they are reported.
 REASONS = ("no_admission", "unknown_item", "no_value", "non_numeric")
@@ -14,9 +15,9 @@ REASONS = ("no_admission", "unknown_item", "no_value", "non_numeric")
 def lab_reasons(labs: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``reasons``: every reason a lab row is unusable, comma-joined (empty when clean).
 
-    The dictionary of known items is a fixed reference table, broadcast to the rows.
+    The dictionary of known items is a reference table, broadcast after a size check.
     """
-    known = F.broadcast(items.select("itemid").distinct().withColumn("known", F.lit(True)))
+    known = bounded_broadcast(items.select("itemid").distinct().withColumn("known", F.lit(True)))
     tagged = labs.join(known, "itemid", "left")
     blank = F.col("value").isNull() | F.col("value").rlike(r"^(?U)[\s\x1c-\x1f]*$")
     reasons = F.concat_ws(

@@ -4,7 +4,8 @@ Membership is decided by a seeded hash of the entity id, so it depends only on t
 and the id: reruns and repartitioning give the same assignment. Exact sizes need a
 global rank by hash; instead of a single-partition ``row_number``, entities are counted
 per hash bucket (a table of at most ``BUCKETS`` rows per stratum), the running offsets
-of the buckets are broadcast, and each entity is ranked within its bucket only.
+of the buckets are joined back (as a broadcast once adaptive execution has measured
+them), and each entity is ranked within its bucket only.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def hash_rank(entities: DataFrame, id_col: str, seed: int, strata: Sequence[str]
     before = Window.partitionBy(*strata).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("offset", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0))).drop("bucket_rows")
     within = Window.partitionBy(*strata, "bucket").orderBy("h", id_col)
-    ranked = hashed.join(F.broadcast(offsets), [*strata, "bucket"]).withColumn(
+    # The offsets table has at most BUCKETS rows per stratum; adaptive execution turns
+    # this into a broadcast join once it has measured that size.
+    ranked = hashed.join(offsets, [*strata, "bucket"]).withColumn(
         "rank", F.col("offset") + F.row_number().over(within)
     )
     return ranked.drop("bucket", "offset")

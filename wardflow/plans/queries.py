@@ -15,6 +15,7 @@ from wardflow.functions.scalar import abnormal_ratio, coerce_decimal, parse_code
 from wardflow.functions.text import char_length, count_suffix_tokens, count_terms, has_any_word, sentence_count
 from wardflow.operators import bias, cohort as co, profile, quality, scale, split
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot, fit_vocabulary
+from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.labs import quarantine_rows
 from wardflow.operators.notes import (
     KEYWORD_LEXICONS,
@@ -202,7 +203,7 @@ def lab_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
     labs = co.dedupe_copies(wh.table("labevents", ["row_id", "itemid", "valuenum"]).where(F.col("valuenum").isNotNull() & ~F.isnan("valuenum")))
     q = F.percentile_approx("valuenum", [0.05, 0.5, 0.95], accuracy)
     per_item = labs.groupBy("itemid").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
-    items = F.broadcast(wh.table("d_labitems", ["itemid", "label"]))
+    items = bounded_broadcast(wh.table("d_labitems", ["itemid", "label"]))
     return per_item.join(items, "itemid", "left").select(
         "itemid", "label", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p95")
     )
@@ -234,7 +235,7 @@ def lab_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     per_item = per_unit.groupBy("itemid").agg(
         F.sum("results").alias("item_results"), F.count("valueuom").cast("bigint").alias("units")
     )
-    items = F.broadcast(wh.table("d_labitems", ["itemid", "label"]))
+    items = bounded_broadcast(wh.table("d_labitems", ["itemid", "label"]))
     return (
         per_unit.join(per_item, "itemid")
         .join(items, "itemid", "left")

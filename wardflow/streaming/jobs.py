@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.text import char_length, strip_markers
 from wardflow.operators.cohort import ABNORMAL_FLAG, DISCHARGE_CATEGORY, first_n_joined
+from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.labs import lab_reasons
 from wardflow.operators.notes import NOTE_FEATURE_COLUMNS, Lexicon, normalize_notes, text_features
 from wardflow.sources.keyed import KeyedTable
@@ -163,7 +164,7 @@ def lab_rollup_stream(
     """
     labs = read_stream(spark, landing, "labevents", max_files_per_trigger).where(F.col("hadm_id").isNotNull())
     fresh = labs.dropDuplicates(["row_id"])
-    labeled = fresh.join(F.broadcast(items.select("itemid", "label")), "itemid", "inner")
+    labeled = fresh.join(bounded_broadcast(items.select("itemid", "label")), "itemid", "inner")
     per_label = labeled.groupBy("hadm_id", "label").agg(
         F.min(F.struct("charttime", "itemid", "row_id")).alias("first"),
         F.count(F.lit(1)).alias("events"),
