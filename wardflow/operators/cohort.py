@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow.functions.scalar import age_at_event
 from wardflow.functions.text import char_length, count_markers, strip_markers
@@ -39,6 +40,22 @@ def dedupe_copies(df: DataFrame, key: str = "row_id") -> DataFrame:
     return df.distinct()
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def collapse_copies(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """One row per ``key`` for rows that are copies of each other, keeping column order.
+
+    When every other column is fixed-width (numbers, flags, dates), a grouped minimum per
+    ``key`` recovers the row with a single-key hash aggregate; otherwise this falls back
+    to :func:`dedupe_copies`.
+    """
+    others = [f for f in df.schema.fields if f.name != key]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
+        return df.groupBy(key).agg(*[F.min(f.name).alias(f.name) for f in others]).select(*df.columns)
+    return dedupe_copies(df, key)
+
+
 def filter_category(df: DataFrame, value: str = DISCHARGE_CATEGORY, col: str = "category") -> DataFrame:
     """Rows whose category equals ``value`` exactly (case and spaces count)."""
     return df.where(F.col(col) == F.lit(value))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import long_note_flag
+from wardflow.operators.cohort import collapse_copies
 from wardflow.functions.text import (
     char_length,
     count_suffix_tokens,
@@ -148,4 +149,4 @@ def note_text_features(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     normed = normalize_notes(notes.select("row_id", "text"))
     feats = text_features(normed, lexicon, "text_norm")
-    return feats.select(*NOTE_FEATURE_COLUMNS).distinct()
+    return collapse_copies(feats.select(*NOTE_FEATURE_COLUMNS))

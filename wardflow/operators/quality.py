@@ -103,13 +103,6 @@ CRITICAL_COLUMNS = (
 ONE_HOT_PREFIXES = ("gender", "eth", "ins", "adm", "lang")
 
 
-def _is_missing(df: DataFrame, column: str) -> Column:
-    c = F.col(column)
-    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def _numeric(df: DataFrame, column: str) -> Column:
     """The column as double; values that are not numbers become null (and count as bad)."""
     if isinstance(df.schema[column].dataType, T.NumericType):

@@ -89,9 +89,9 @@ def standardize(df: DataFrame, stats: ScalerStats, indicators: str = "indicators
     return df.select(*cols)
 
 
-def stats_table(df_session_source: DataFrame, stats: ScalerStats) -> DataFrame:
-    """The statistics as a ``feature, mean, std`` table."""
-    return df_session_source.sparkSession.createDataFrame(stats.rows(), "feature string, mean double, std double")
+def stats_table(like: DataFrame, stats: ScalerStats) -> DataFrame:
+    """The statistics as a ``feature, mean, std`` table (in the session of ``like``)."""
+    return like.sparkSession.createDataFrame(stats.rows(), "feature string, mean double, std double")
 
 
 def standardized_long(df: DataFrame, stats: ScalerStats, key: str = "hadm_id", indicators: str = "indicators") -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import abnormal_ratio, coerce_decimal, parse_code_list
-from wardflow.functions.text import char_length, count_suffix_tokens, count_terms, has_any_word, sentence_count
-from wardflow.operators import bias, cohort as co, profile, quality, scale, split
+from wardflow.functions.text import count_suffix_tokens, count_terms, has_any_word, sentence_count
+from wardflow.operators import bias, profile, quality, scale, split
+from wardflow.operators import cohort as co
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot, fit_vocabulary
 from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.labs import quarantine_rows
@@ -30,7 +31,7 @@ from wardflow.operators.notes import note_text_features as note_features_of
 from wardflow.plans import acquire, clean, features as feat, model
 from wardflow.session import scratch_dir
 from wardflow.sources.files import materialize, read_csv, write_csv, write_report
-from wardflow.sources.tables import SCHEMAS, WAREHOUSE_TABLES, Warehouse
+from wardflow.sources.tables import WAREHOUSE_TABLES, Warehouse
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -86,7 +87,7 @@ def _note_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexicon]:
 def sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences per note: non-blank pieces between runs of sentence punctuation."""
     notes, _ = _note_rows(spark, data_dir)
-    return notes.select("row_id", sentence_count("text").alias("sentences")).distinct()
+    return co.collapse_copies(notes.select("row_id", sentence_count("text").alias("sentences")))
 
 
 def lexicon_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +95,14 @@ def lexicon_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     low = F.lower("text")
     cols = [count_terms(low, lex.get(name)).alias(col) for col, name in KEYWORD_LEXICONS.items()]
-    return notes.select("row_id", *cols).distinct()
+    return co.collapse_copies(notes.select("row_id", *cols))
 
 
 def med_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per note that end with a drug-name suffix."""
     notes, lex = _note_rows(spark, data_dir)
     hits = count_suffix_tokens(F.lower("text"), lex.get(SUFFIX_LEXICON)).alias("kw_med_suffix_hits")
-    return notes.select("row_id", hits).distinct()
+    return co.collapse_copies(notes.select("row_id", hits))
 
 
 def section_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def section_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     low = F.lower("text")
     cols = [has_any_word(low, lex.get(name)).alias(col) for col, name in SECTION_LEXICONS.items()]
-    return notes.select("row_id", *cols).distinct()
+    return co.collapse_copies(notes.select("row_id", *cols))
 
 
 def negation_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +118,14 @@ def negation_density(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, lex = _note_rows(spark, data_dir)
     normed = normalize_notes(notes)
     cols = negation_columns(F.lower("text_norm"), F.col("text_tokens"), lex)
-    return normed.select("row_id", *cols).distinct()
+    return co.collapse_copies(normed.select("row_id", *cols))
 
 
 def note_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters per token and long-note flag of each normalised note."""
     notes, _ = _note_rows(spark, data_dir)
     normed = normalize_notes(notes)
-    return normed.select("row_id", *shape_columns(F.col("text_chars"), F.col("text_tokens"))).distinct()
+    return co.collapse_copies(normed.select("row_id", *shape_columns(F.col("text_chars"), F.col("text_tokens"))))
 
 
 def note_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,7 @@ def coerce_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported lab values parsed as numbers, and whether they agree with ``valuenum``."""
     labs = _wh(spark, data_dir).table("labevents", ["row_id", "value", "valuenum"])
     parsed = labs.select("row_id", "value", coerce_decimal("value").alias("value_num"), "valuenum")
-    return parsed.select("row_id", "value", "value_num", F.equal_null("value_num", "valuenum").alias("agrees")).distinct()
+    return co.collapse_copies(parsed.select("row_id", "value", "value_num", F.equal_null("value_num", "valuenum").alias("agrees")))
 
 
 def lab_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
