@@ -75,6 +75,12 @@ def normalized_token_count(norm: Column | str) -> Column:
     return F.when(F.length(n) == 0, F.lit(0)).otherwise(spaces + 1).cast("bigint")
 
 
+def text_lengths(text: Column | str) -> tuple[Column, Column]:
+    """``(text_chars, text_tokens)`` of a text after normalisation."""
+    norm = normalize_text(text)
+    return char_length(norm).alias("text_chars"), normalized_token_count(norm).alias("text_tokens")
+
+
 def token_count(text: Column | str) -> Column:
     """Maximal runs of non-space characters in any text (0 for null or empty)."""
     return F.coalesce(

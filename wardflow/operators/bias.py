@@ -45,6 +45,11 @@ def group_box_stats(df: DataFrame, group: str, value: str, whisker: float = 1.5)
     return stats.join(whiskers, group).select(group, *BOX_COLUMNS)
 
 
+def filter_top_categories(df: DataFrame, col: str, k: int = 8) -> DataFrame:
+    """Rows whose non-null ``col`` is among the ``k`` most frequent values (ties by value)."""
+    return top_group_rows(df, col, k).drop("rank")
+
+
 def top_group_rows(df: DataFrame, group: str, k: int = 8, rank_col: str = "rank") -> DataFrame:
     """Rows whose non-null ``group`` is among the ``k`` most frequent values, with its rank.
 

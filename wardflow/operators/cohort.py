@@ -114,6 +114,16 @@ def limit_cohort(df: DataFrame, n: int = 5000, key: str = "hadm_id") -> DataFram
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def drop_sensitive(df: DataFrame, cols: Sequence[str] = ("dob", "charttime")) -> DataFrame:
+    """Drop identifying or unneeded columns (birth date, note chart time) if present."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+def attach_text(features: DataFrame, texts: DataFrame, key: str = "hadm_id", text: str = "cleaned_text") -> DataFrame:
+    """Left-join each row's text by ``key``; rows without a text keep a null."""
+    return features.join(texts.select(key, text), key, "left")
+
+
 def strip_note_markers(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``cleaned_text``, ``original_length``, ``cleaned_length`` and ``markers``."""
     cleaned = strip_markers(text)

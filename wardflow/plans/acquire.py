@@ -105,7 +105,7 @@ def join_sides(sides: CohortSides, extra: tuple[str, ...] = ()) -> DataFrame:
         .join(sides.labs, "hadm_id", "left")
         .join(sides.diagnoses, "hadm_id", "left")
     )
-    return joined.drop(*[c for c in SENSITIVE_COLUMNS if c in joined.columns]).select(*RAW_COHORT_COLUMNS, *extra)
+    return co.drop_sensitive(joined, SENSITIVE_COLUMNS).select(*RAW_COHORT_COLUMNS, *extra)
 
 
 def assemble_cohort(wh: Warehouse, limit: int | None = None, note_rows: DataFrame | None = None) -> DataFrame:

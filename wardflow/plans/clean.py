@@ -85,8 +85,26 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str] = INTEGER_COLUMNS) -> D
     return df.select(*[fix(f) for f in df.schema.fields])
 
 
+def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace nulls (and NaN in floating columns) of the given columns by their defaults.
+
+    Columns that are absent are skipped.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if f.name in defaults:
+            c = F.col(f.name)
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                c = F.when(F.isnan(c), None).otherwise(c)
+            cols.append(F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def fill_language(df: DataFrame, value: str = "UNKNOWN") -> DataFrame:
-    return df.withColumn("language", F.coalesce(F.col("language"), F.lit(value))) if "language" in df.columns else df
+    """Missing admission language becomes ``value``; other columns keep their nulls."""
+    return fill_missing(df, {"language": value})
 
 
 def clean_rows(raw: DataFrame, min_chars: int = MIN_CHARS, dedupe: bool = True) -> DataFrame:

@@ -42,6 +42,11 @@ def feature_columns(with_sections: bool) -> list[str]:
     return ["subject_id", "hadm_id", *BASE_FEATURES, *(SECTION_FEATURES if with_sections else ()), *CARRIED, "indicators"]
 
 
+def order_features(df: DataFrame, with_sections: bool) -> DataFrame:
+    """Ids, base features, optional section features, carried columns, indicators; text dropped."""
+    return df.select(*feature_columns(with_sections))
+
+
 def engineer_rows(cleaned: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary, with_sections: bool = False) -> DataFrame:
     """Feature rows for a cleaned cohort with a given lexicon and fitted vocabulary (lazy)."""
     if "cleaned_text" not in cleaned.columns:
@@ -55,7 +60,7 @@ def engineer_rows(cleaned: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary,
         (F.col("diagnosis_count") if "diagnosis_count" in cleaned.columns else F.size(codes)).cast("bigint").alias("comorbidity_score"),
         vocabulary.indicator_map().alias("indicators"),
     )
-    return feats.select(*feature_columns(with_sections))
+    return order_features(feats, with_sections)
 
 
 @dataclass

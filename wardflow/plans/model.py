@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators import bias, quality, scale, split
+from wardflow.operators.cohort import attach_text
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary
 from wardflow.sources.files import materialize, read_report, write_and_read_report, write_csv, write_parquet, write_report
 
@@ -177,7 +178,7 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
         missing = [c for c in columns if c not in assigned.columns]
         if missing:
             raise ValueError(f"split {s} lacks features {missing}")
-    with_text = assigned.join(texts.select(key, "cleaned_text"), key, "left")
+    with_text = attach_text(assigned, texts, key)
     stats = scale.fit_scaler(with_text.where(F.col("split") == "train"), columns, vocabulary.indicators())
     packed = scale.standardize(with_text, stats, keep=PACK_KEYS)
     path = f"{out_dir}/packed"
