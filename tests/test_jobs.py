@@ -124,3 +124,37 @@ def test_stream_survives_restart_and_matches_batch(spark, sf_small, tmp_out):
     got = streams.kept_note_table(spark, table_path).current().drop("cleaned_text", "cleaned_length")
     want = co.longest_note_per_admission(wh.table("noteevents"))
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+
+
+def test_keyed_table_versions_tombstones_and_compaction(spark, tmp_out):
+    from pyspark.sql import types as T
+
+    from wardflow.sources.keyed import KeyedTable
+
+    schema = T.StructType.fromDDL("k bigint, v string, gone boolean")
+    t = KeyedTable(spark, os.path.join(tmp_out, "kt"), "k", schema, tombstone="gone")
+    t.write(spark.createDataFrame([(1, "a", False), (2, "b", False)], schema), 0)
+    t.write(spark.createDataFrame([(2, "c", False), (3, "d", False)], schema), 1)
+    t.write(spark.createDataFrame([(2, "c", False), (3, "d", False)], schema), 1)
+    assert sorted(map(tuple, t.current().collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert t.compact(1) == 1 and t.compact(1) == 1
+    t.write(spark.createDataFrame([(1, None, True)], schema), 2)
+    assert sorted(map(tuple, t.current().collect())) == [(2, "c"), (3, "d")]
+    assert sorted(map(tuple, t.current(up_to=1).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_lab_rollup_stream_with_compaction_matches_batch(spark, sf_small, tmp_out):
+    labs = spark.read.parquet(os.path.join(sf_small, "labevents.parquet"))
+    items = spark.read.parquet(os.path.join(sf_small, "d_labitems.parquet"))
+    landing = os.path.join(tmp_out, "landing")
+    ranged = labs.repartitionByRange(6, "row_id").withColumn("chunk", F.spark_partition_id())
+    staged = os.path.join(tmp_out, "staged")
+    ranged.write.partitionBy("chunk").parquet(staged)
+    staged_df = spark.read.parquet(staged)
+    out, ckpt = os.path.join(tmp_out, "tables"), os.path.join(tmp_out, "ckpt")
+    for chunk in range(6):
+        staged_df.where(F.col("chunk") == chunk).drop("chunk").coalesce(1).write.mode("append").parquet(landing)
+        if chunk in (2, 5):
+            streams.run_to_end(lambda: streams.lab_rollup_stream(spark, landing, items, out, ckpt, compact_every=2))
+    got = streams.lab_rollup_tables(spark, out).rollup.current()
+    assert_same_rows(got.toPandas(), co.lab_rollup(labs, items).toPandas())

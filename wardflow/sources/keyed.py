@@ -5,7 +5,7 @@ update does not scale. A :class:`KeyedTable` therefore stores each upsert as a n
 ``version=<n>`` folder holding only the changed rows; the current table is the latest
 row per key across versions. Writing a version overwrites that one folder, so replaying
 a version (a retried streaming micro-batch, a rerun update) is idempotent. ``compact``
-folds all versions into one when the change log grows long.
+writes a full snapshot (``base=<n>``) so reads need not go back through a long log.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION = "version"
-COMPACTED = "_COMPACTED"
+BASE = "base"
 
 
 class KeyedTable:
@@ -55,11 +55,17 @@ class KeyedTable:
                     out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def _live_versions(self, up_to: int | None) -> list[int]:
-        """Versions a read needs: the latest full (compacted) version and everything after it."""
-        versions = [v for v in self.versions() if up_to is None or v <= up_to]
-        full = [v for v in self.versions(COMPACTED) if v in versions]
-        return [v for v in versions if v >= full[-1]] if full else versions
+    def _bases(self) -> list[int]:
+        """Committed full snapshots (``base=<n>`` folders), ascending."""
+        fs, root = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BASE}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` (changed rows only) as ``version``, replacing a partial or earlier write of it."""
@@ -72,18 +78,28 @@ class KeyedTable:
     def current(self, up_to: int | None = None, include_deleted: bool = False) -> DataFrame:
         """The latest row per key over committed versions (``<= up_to`` when given).
 
-        Keys whose latest row is a tombstone are left out unless ``include_deleted``.
+        Reads start from the latest full snapshot at or before ``up_to`` and add the change
+        sets written after it. Keys whose latest row is a tombstone are left out unless
+        ``include_deleted``.
         """
-        versions = self._live_versions(up_to)
-        if not versions:
+        bases = [b for b in self._bases() if up_to is None or b <= up_to]
+        base = bases[-1] if bases else None
+        versions = [v for v in self.versions() if (up_to is None or v <= up_to) and (base is None or v > base)]
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        parts = []
+        if base is not None:
+            parts.append(reader.parquet(f"{self.path}/{BASE}={base}").withColumn(VERSION, F.lit(base)))
+        for v in versions:
+            parts.append(reader.parquet(f"{self.path}/{VERSION}={v}").withColumn(VERSION, F.lit(v)))
+        if not parts:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{VERSION}={v}" for v in versions]
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            reader = reader.schema(T.StructType([*self.schema.fields, T.StructField(VERSION, T.IntegerType())]))
-        rows = reader.parquet(*paths)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
         cols = [c for c in rows.columns if c != VERSION]
         latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("r"))
         out = latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
@@ -91,15 +107,21 @@ class KeyedTable:
             out = out.where(~F.coalesce(F.col(self.tombstone), F.lit(False))).drop(self.tombstone)
         return out
 
-    def compact(self) -> int:
-        """Fold every committed version into one new full version; returns its number.
+    def compact(self, as_of: int | None = None) -> int:
+        """Write the table as of version ``as_of`` (default: latest) as a full snapshot.
 
-        Reads start from the latest full version once its marker exists, so they stay
-        correct at every moment; older folders are left for the retention policy.
+        The snapshot goes to its own ``base=<n>`` folder and is built only from earlier
+        snapshots and change sets, so no folder is overwritten while it is read. Once a
+        snapshot is committed, compacting to the same version again does nothing; a
+        partial snapshot (no success marker) is never read and is simply rewritten. Later
+        reads start from it; older folders are left for the retention policy.
         """
-        version = self.next_version()
-        self.write(self.current(include_deleted=True), version)
-        fs, _ = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION}={version}/{COMPACTED}")).close()
-        return version
+        versions = self.versions()
+        if as_of is None:
+            if not versions:
+                raise FileNotFoundError(f"no committed version under {self.path}")
+            as_of = versions[-1]
+        if as_of in self._bases():
+            return as_of
+        self.current(up_to=as_of, include_deleted=True).write.mode("overwrite").parquet(f"{self.path}/{BASE}={as_of}")
+        return as_of

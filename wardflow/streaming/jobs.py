@@ -153,14 +153,17 @@ def lab_rollup_stream(
     n: int = 10,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Keep each admission's lab rollup current as results stream in, late ones included.
 
     Copies of a result are dropped by ``row_id`` (kept in state), the fixed dictionary is
     broadcast, and a streaming aggregation by (admission, label) keeps the first event
     and counts. Each micro-batch upserts the touched (admission, label) entries and
-    recomputes the rollup of the touched admissions only. No watermark is used, so a
-    result charted long before or after its stay still counts.
+    recomputes the rollup of the touched admissions only; every ``compact_every``
+    batches both tables get a full snapshot so later reads skip the older change sets.
+    No watermark is used, so a result charted long before or after its stay still
+    counts.
     """
     labs = read_stream(spark, landing, "labevents", max_files_per_trigger).where(F.col("hadm_id").isNotNull())
     fresh = labs.dropDuplicates(["row_id"])
@@ -183,6 +186,9 @@ def lab_rollup_stream(
             F.col("events").alias("total_labs"),
         )
         tables.rollup.write(rollup, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            tables.labels.compact(batch_id)
+            tables.rollup.compact(batch_id)
 
     writer = per_label.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
