@@ -175,7 +175,7 @@ def join_demographics(patients: DataFrame, admissions: DataFrame, cap: int = 89)
 def join_dictionary(events: DataFrame, items: DataFrame, key: str = "itemid") -> DataFrame:
     """Label events from a dictionary; events of unknown items drop out.
 
-    The dictionary is a reference table of hundreds of rows; after a size check it is
+    The dictionary is a lookup table of hundreds of rows; after a size check it is
     broadcast, so the large event side is never shuffled for this join.
     """
     return events.join(bounded_broadcast(items.select(key, "label")), key, "inner")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table broadcast by row count (a lab dictionary has hundreds of rows).
+# Largest lookup table broadcast by row count (a lab dictionary has hundreds of rows).
 MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small, reference) table. A
+    The check reads at most ``max_rows + 1`` rows of the (small, lookup) table. A
     table over the bound is returned unmarked, so Spark plans a shuffle join for it
     instead of shipping it to every executor.
     """

@@ -15,7 +15,7 @@ REASONS = ("no_admission", "unknown_item", "no_value", "non_numeric")
 def lab_reasons(labs: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``reasons``: every reason a lab row is unusable, comma-joined (empty when clean).
 
-    The dictionary of known items is a reference table, broadcast after a size check.
+    The dictionary of known items is a lookup table, broadcast after a size check.
     """
     known = bounded_broadcast(items.select("itemid").distinct().withColumn("known", F.lit(True)))
     tagged = labs.join(known, "itemid", "left")

@@ -1,6 +1,6 @@
 """Per-note text features: normalisation, lengths, sentences, lexicon hits, sections, negation.
 
-The term lists come from a lexicon table (``lexicon, term``). It is a fixed reference
+The term lists come from a lexicon table (``lexicon, term``). It is a fixed lookup
 table, so it is read once on the driver - with a hard size check - and compiled into a
 handful of regular expressions. Each note is then scanned by native regex expressions
 inside the task: one scan per lexicon for all its single words, plus one per phrase.
@@ -58,7 +58,7 @@ class Lexicon:
         """Read a ``lexicon, term`` table; refuses tables larger than ``limit`` terms."""
         rows = table.select("lexicon", "term").where(F.col("term").isNotNull()).limit(limit + 1).collect()
         if len(rows) > limit:
-            raise ValueError(f"lexicon table has more than {limit} terms; it must be a small reference table")
+            raise ValueError(f"lexicon table has more than {limit} terms; it must be a small lookup table")
         out: dict[str, list[str]] = {}
         for r in rows:
             out.setdefault(r["lexicon"], []).append(r["term"].lower())
