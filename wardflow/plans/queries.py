@@ -201,7 +201,7 @@ def lab_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
     tenth of all rows costs no more per task than any other.
     """
     wh = _wh(spark, data_dir)
-    labs = co.dedupe_copies(wh.table("labevents", ["row_id", "itemid", "valuenum"]).where(F.col("valuenum").isNotNull() & ~F.isnan("valuenum")))
+    labs = co.collapse_copies(wh.table("labevents", ["row_id", "itemid", "valuenum"]).where(F.col("valuenum").isNotNull() & ~F.isnan("valuenum")))
     q = F.percentile_approx("valuenum", [0.05, 0.5, 0.95], accuracy)
     per_item = labs.groupBy("itemid").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
     items = bounded_broadcast(wh.table("d_labitems", ["itemid", "label"]))
@@ -212,7 +212,7 @@ def lab_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
 
 def distinct_keys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per lab-event month: exact rows and HyperLogLog estimates of patients, admissions, items."""
-    labs = co.dedupe_copies(_wh(spark, data_dir).table("labevents", ["row_id", "subject_id", "hadm_id", "itemid", "charttime"]))
+    labs = co.collapse_copies(_wh(spark, data_dir).table("labevents", ["row_id", "subject_id", "hadm_id", "itemid", "charttime"]))
     month = F.trunc(F.to_date("charttime"), "month")
     return labs.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
