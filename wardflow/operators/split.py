@@ -69,26 +69,67 @@ def split_sizes(n: int, ratios: Sequence[float]) -> tuple[int, int, int]:
     return train, val, n - train - val
 
 
+def _cut_point(hashed: DataFrame, id_col: str, bucket_sizes: list[tuple[int, int]], k: int):
+    """``(h, id)`` of the entity of global rank ``k`` (1-based) in (hash, id) order.
+
+    ``bucket_sizes`` are the ascending (bucket, entities) counts. Only the one bucket
+    holding rank ``k`` - about ``1 / BUCKETS`` of the entities - is ranked.
+    """
+    before = 0
+    for bucket, size in bucket_sizes:
+        if before + size >= k:
+            w = Window.orderBy("h", id_col)
+            row = (
+                hashed.where(F.col("bucket") == bucket)
+                .withColumn("_r", F.row_number().over(w))
+                .where(F.col("_r") == k - before)
+                .select("h", id_col)
+                .collect()[0]
+            )
+            return row["h"], row[id_col]
+        before += size
+    raise ValueError(f"rank {k} is beyond the {before} entities")
+
+
+def _at_or_before(h: Column, ident: Column, cut) -> Column:
+    if cut is None:
+        return F.lit(False)
+    ch, cid = cut
+    return (h < F.lit(ch)) | ((h == F.lit(ch)) & (ident <= F.lit(cid)))
+
+
 def group_split(
     df: DataFrame,
     group_key: str = "subject_id",
     ratios: Sequence[float] = (0.7, 0.15, 0.15),
     seed: int = 42,
 ) -> DataFrame:
-    """Add ``split`` so that every row of an entity shares one split, with exact entity counts."""
+    """Add ``split`` so that every row of an entity shares one split, with exact entity counts.
+
+    Entities are ordered by (seeded hash, id); train takes the first ``floor(r0 n)``,
+    val the next ``floor(r1 n)``, test the rest. Only bucket counts (at most ``BUCKETS``
+    rows) and two cut points reach the driver; each row then finds its split by
+    comparing its own entity's hash with the cut points, so the rows are never joined
+    or shuffled. Rows with a null entity get a null split.
+    """
     check_ratios(ratios)
     entities = df.select(group_key).where(F.col(group_key).isNotNull()).distinct()
-    n = entities.count()
+    hashed = entities.withColumn("h", seeded_hash(group_key, seed)).withColumn(
+        "bucket", F.shiftright(F.col("h"), 60 - BUCKET_BITS)
+    )
+    sizes = sorted((r["bucket"], r["n"]) for r in hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(size for _, size in sizes)
     n_train, n_val, _ = split_sizes(n, ratios)
-    ranked = hash_rank(entities, group_key, seed)
-    assigned = ranked.select(
-        group_key,
-        F.when(F.col("rank") <= n_train, F.lit("train"))
-        .when(F.col("rank") <= n_train + n_val, F.lit("val"))
+    cut_train = _cut_point(hashed, group_key, sizes, n_train) if n_train > 0 else None
+    cut_val = _cut_point(hashed, group_key, sizes, n_train + n_val) if n_train + n_val > 0 else None
+    h, ident = seeded_hash(group_key, seed), F.col(group_key)
+    split_col = (
+        F.when(ident.isNull(), F.lit(None).cast("string"))
+        .when(_at_or_before(h, ident, cut_train), F.lit("train"))
+        .when(_at_or_before(h, ident, cut_val), F.lit("val"))
         .otherwise(F.lit("test"))
-        .alias("split"),
     )
-    return df.join(assigned, group_key, "left")
+    return df.withColumn("split", split_col)
 
 
 def group_mode(df: DataFrame, group_key: str, label: str, unknown: str = "UNKNOWN") -> DataFrame:

@@ -99,9 +99,22 @@ def cohort_sides(wh: Warehouse, note_rows: DataFrame | None = None) -> CohortSid
 
 
 def join_sides(sides: CohortSides, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Join the sides into the 18 raw cohort columns (plus ``extra`` note-side columns)."""
+    """Join the sides into the 18 raw cohort columns (plus ``extra`` note-side columns).
+
+    Every join is keyed by ``hadm_id`` alone, so all three reuse one partitioning of the
+    note side and the note text is shuffled at most once. The demographics side must
+    also agree on ``subject_id``; that is a residual condition of the same join, written
+    as ``xor == 0`` so the optimizer keeps it out of the join keys (an equality would be
+    turned into a second key and force a second shuffle of the text).
+    """
+    demo = sides.demographics.withColumnRenamed("hadm_id", "_demo_hadm_id").withColumnRenamed("subject_id", "_demo_subject_id")
+    notes = sides.notes
+    same_stay = (notes["hadm_id"] == demo["_demo_hadm_id"]) & (
+        notes["subject_id"].bitwiseXOR(demo["_demo_subject_id"]) == F.lit(0)
+    )
     joined = (
-        sides.notes.join(sides.demographics, ["hadm_id", "subject_id"], "inner")
+        notes.join(demo, same_stay, "inner")
+        .drop("_demo_hadm_id", "_demo_subject_id")
         .join(sides.labs, "hadm_id", "left")
         .join(sides.diagnoses, "hadm_id", "left")
     )
