@@ -135,3 +135,11 @@ def test_describe_numeric_exact_quartiles(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "x bigint")
     r = profile.describe_numeric(df, ["x"]).collect()[0]
     assert (r["count"], r["q1"], r["median"], r["q3"], r["min"], r["max"]) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
+
+
+@pytest.mark.parametrize("n", [1, 10, 700, 5000, 20000])
+def test_smallest_keys_equals_plain_top_n(spark, n):
+    df = spark.range(0, 9000, 1, 7).select(((F.col("id") * 7919) % 100003).alias("hadm_id")).distinct()
+    got = sorted(r[0] for r in co.smallest_keys(df, n).collect())
+    want = sorted(r[0] for r in df.orderBy("hadm_id").limit(n).collect())
+    assert got == want

@@ -108,12 +108,35 @@ def longest_note_per_admission(notes: DataFrame) -> DataFrame:
 def limit_cohort(df: DataFrame, n: int = 5000, key: str = "hadm_id") -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (all rows if fewer); not a random sample.
 
-    Spark plans ``orderBy().limit()`` as a per-partition top-n followed by a merge of at
-    most ``n`` rows per partition, so the full input is never sorted or gathered.
+    Lazy form: Spark plans ``orderBy().limit()`` as a per-partition top-n and a merge of
+    at most ``n`` rows per partition. :func:`smallest_keys` narrows the input first.
     """
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def smallest_keys(df: DataFrame, n: int = 5000, key: str = "hadm_id", accuracy: int = 10_000) -> DataFrame:
+    """The ``n`` rows with the smallest unique ``key``, narrowing to candidates first.
+
+    A plain top-n merges up to ``n`` rows from every partition in one task. Here an
+    approximate quantile gives a cut-off a little above the ``n``-th key; the rows at or
+    below it are counted, and only if there are at least ``n`` of them is the exact top
+    ``n`` taken from that candidate set (about ``n`` rows in total). Otherwise - or when
+    ``n`` covers most of the table - it falls back to the plain top-n. Either way the
+    result is exact.
+    """
+    total = df.count()
+    if total <= n:
+        return df
+    share = min(1.0, n / total + 2.0 / accuracy)
+    if share >= 0.5:
+        return limit_cohort(df, n, key)
+    cut = df.agg(F.percentile_approx(key, share, accuracy).alias("c")).collect()[0]["c"]
+    candidates = df.where(F.col(key) <= F.lit(cut))
+    if candidates.count() < n:
+        return limit_cohort(df, n, key)
+    return limit_cohort(candidates, n, key)
+
+
 def drop_sensitive(df: DataFrame, cols: Sequence[str] = ("dob", "charttime")) -> DataFrame:
     """Drop identifying or unneeded columns (birth date, note chart time) if present."""
     return df.drop(*[c for c in cols if c in df.columns])

@@ -56,7 +56,8 @@ def longest_note_per_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_admissions(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     """The ``n`` smallest admission ids after keeping one note per admission."""
-    return co.limit_cohort(longest_note_per_admission(spark, data_dir), n)
+    longest = materialize(longest_note_per_admission(spark, data_dir), scratch_dir(spark, "longest_notes") + "/longest")
+    return co.smallest_keys(longest, n)
 
 
 def strip_deid_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +325,7 @@ def cohort_scoped_labs(spark: SparkSession, data_dir: str, n: int = 5000) -> Dat
     and diagnosis tables down before they are aggregated.
     """
     wh = _wh(spark, data_dir)
-    ids = F.broadcast(co.limit_cohort(co.longest_note_per_admission(wh.table("noteevents")), n).select("hadm_id"))
+    ids = F.broadcast(first_n_admissions(spark, data_dir, n).select("hadm_id"))
     labs = wh.table("labevents").join(ids, "hadm_id", "left_semi")
     dx = wh.table("diagnoses_icd").join(ids, "hadm_id", "left_semi")
     lab = co.lab_rollup(labs, wh.table("d_labitems"))
