@@ -158,3 +158,24 @@ def test_lab_rollup_stream_with_compaction_matches_batch(spark, sf_small, tmp_ou
             streams.run_to_end(lambda: streams.lab_rollup_stream(spark, landing, items, out, ckpt, compact_every=2))
     got = streams.lab_rollup_tables(spark, out).rollup.current()
     assert_same_rows(got.toPandas(), co.lab_rollup(labs, items).toPandas())
+
+
+def test_bucketed_keyed_table_reads_only_touched_buckets(spark, tmp_out):
+    from pyspark.sql import types as T
+
+    from wardflow.sources.keyed import KeyedTable
+
+    schema = T.StructType.fromDDL("k bigint, v string")
+    t = KeyedTable(spark, os.path.join(tmp_out, "bt"), "k", schema, buckets=4)
+    rows = [(i, f"v{i}") for i in range(40)]
+    t.write(spark.createDataFrame(rows, schema), 0)
+    t.write(spark.createDataFrame([(3, "new")], schema), 1)
+    t.compact(1)
+    touched = spark.createDataFrame([(3,)], "k bigint")
+    buckets = t.touched_buckets(touched)
+    assert len(buckets) == 1
+    part = {r["k"]: r["v"] for r in t.current(only_buckets=buckets).collect()}
+    assert part[3] == "new" and 0 < len(part) < 40
+    full = {r["k"]: r["v"] for r in t.current().collect()}
+    assert len(full) == 40 and full[3] == "new"
+    assert {k: v for k, v in full.items() if k in part} == part

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION = "version"
 BASE = "base"
+BUCKET = "_bucket"
 
 
 class KeyedTable:
@@ -28,13 +29,46 @@ class KeyedTable:
         key: Sequence[str] | str,
         schema: T.StructType | None = None,
         tombstone: str | None = None,
+        buckets: int | None = None,
+        bucket_key: Sequence[str] | str | None = None,
     ):
-        """``tombstone`` names a boolean column marking a key as deleted as of its version."""
+        """``tombstone`` names a boolean column marking a key as deleted as of its version.
+
+        With ``buckets``, every version is partitioned by a hash of ``bucket_key`` (default
+        the key), so a read limited to some buckets only opens their folders.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.tombstone = tombstone
+        self.buckets = buckets
+        bk = bucket_key if bucket_key is not None else self.key
+        self.bucket_key = [bk] if isinstance(bk, str) else list(bk)
+
+    def bucket_of(self) -> Column:
+        """The bucket of a row (needs the bucket key columns)."""
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_key]), F.lit(self.buckets)).cast("int")
+
+    def touched_buckets(self, df: DataFrame) -> list[int]:
+        """Buckets that rows of ``df`` fall in (at most ``buckets`` values)."""
+        return sorted(r[0] for r in df.select(self.bucket_of().alias(BUCKET)).distinct().collect())
+
+    def _writer(self, df: DataFrame):
+        if self.buckets:
+            return df.withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(BUCKET)
+        return df.write.mode("overwrite")
+
+    def _read(self, folder: str, only_buckets: Sequence[int] | None) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        part = reader.parquet(folder)
+        if BUCKET in part.columns:
+            if only_buckets is not None:
+                part = part.where(F.col(BUCKET).isin(*only_buckets))
+            part = part.drop(BUCKET)
+        return part
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -69,30 +103,29 @@ class KeyedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` (changed rows only) as ``version``, replacing a partial or earlier write of it."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+        self._writer(df).parquet(f"{self.path}/{VERSION}={version}")
 
     def next_version(self) -> int:
         v = self.versions()
         return (v[-1] + 1) if v else 0
 
-    def current(self, up_to: int | None = None, include_deleted: bool = False) -> DataFrame:
+    def current(
+        self, up_to: int | None = None, include_deleted: bool = False, only_buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """The latest row per key over committed versions (``<= up_to`` when given).
 
         Reads start from the latest full snapshot at or before ``up_to`` and add the change
         sets written after it. Keys whose latest row is a tombstone are left out unless
-        ``include_deleted``.
+        ``include_deleted``. ``only_buckets`` limits a bucketed table to those buckets.
         """
         bases = [b for b in self._bases() if up_to is None or b <= up_to]
         base = bases[-1] if bases else None
         versions = [v for v in self.versions() if (up_to is None or v <= up_to) and (base is None or v > base)]
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
         parts = []
         if base is not None:
-            parts.append(reader.parquet(f"{self.path}/{BASE}={base}").withColumn(VERSION, F.lit(base)))
+            parts.append(self._read(f"{self.path}/{BASE}={base}", only_buckets).withColumn(VERSION, F.lit(base)))
         for v in versions:
-            parts.append(reader.parquet(f"{self.path}/{VERSION}={v}").withColumn(VERSION, F.lit(v)))
+            parts.append(self._read(f"{self.path}/{VERSION}={v}", only_buckets).withColumn(VERSION, F.lit(v)))
         if not parts:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
@@ -123,5 +156,5 @@ class KeyedTable:
             as_of = versions[-1]
         if as_of in self._bases():
             return as_of
-        self.current(up_to=as_of, include_deleted=True).write.mode("overwrite").parquet(f"{self.path}/{BASE}={as_of}")
+        self._writer(self.current(up_to=as_of, include_deleted=True)).parquet(f"{self.path}/{BASE}={as_of}")
         return as_of

@@ -129,6 +129,9 @@ def note_feature_stream(
 
 LABEL_STATE_SCHEMA = "hadm_id bigint, label string, first struct<charttime:timestamp_ntz,itemid:bigint,row_id:bigint>, events bigint, abnormal bigint"
 ROLLUP_SCHEMA = "hadm_id bigint, lab_summary string, abnormal_lab_count bigint, total_labs bigint"
+# Buckets of the per-(admission, label) table, so a micro-batch reads only the buckets
+# holding the admissions it touched.
+LABEL_BUCKETS = 32
 
 
 @dataclass
@@ -139,7 +142,7 @@ class LabRollupTables:
 
 def lab_rollup_tables(spark: SparkSession, out_dir: str) -> LabRollupTables:
     return LabRollupTables(
-        KeyedTable(spark, f"{out_dir}/lab_labels", ["hadm_id", "label"], _schema(LABEL_STATE_SCHEMA)),
+        KeyedTable(spark, f"{out_dir}/lab_labels", ["hadm_id", "label"], _schema(LABEL_STATE_SCHEMA), buckets=LABEL_BUCKETS, bucket_key="hadm_id"),
         KeyedTable(spark, f"{out_dir}/lab_rollup", "hadm_id", _schema(ROLLUP_SCHEMA)),
     )
 
@@ -160,7 +163,8 @@ def lab_rollup_stream(
     Copies of a result are dropped by ``row_id`` (kept in state), the fixed dictionary is
     broadcast, and a streaming aggregation by (admission, label) keeps the first event
     and counts. Each micro-batch upserts the touched (admission, label) entries and
-    recomputes the rollup of the touched admissions only; every ``compact_every``
+    recomputes the rollup of the touched admissions only, reading just the hash buckets
+    that hold them; every ``compact_every``
     batches both tables get a full snapshot so later reads skip the older change sets.
     No watermark is used, so a result charted long before or after its stay still
     counts.
@@ -178,7 +182,8 @@ def lab_rollup_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tables.labels.write(batch.select("hadm_id", "label", "first", F.col("events").cast("bigint"), F.col("abnormal").cast("bigint")), batch_id)
         touched = batch.select("hadm_id").distinct()
-        current = tables.labels.current(up_to=batch_id).join(touched, "hadm_id", "left_semi")
+        buckets = tables.labels.touched_buckets(touched)
+        current = tables.labels.current(up_to=batch_id, only_buckets=buckets).join(touched, "hadm_id", "left_semi")
         rollup = first_n_joined(current, "hadm_id", "first", "label", n, "; ", ["abnormal", "events"]).select(
             "hadm_id",
             F.col("_joined").alias("lab_summary"),
