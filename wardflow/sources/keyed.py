@@ -56,7 +56,9 @@ class KeyedTable:
 
     def _writer(self, df: DataFrame):
         if self.buckets:
-            return df.withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(BUCKET)
+            # One writer task per bucket, so each bucket folder holds one file per version.
+            tagged = df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+            return tagged.write.mode("overwrite").partitionBy(BUCKET)
         return df.write.mode("overwrite")
 
     def _read(self, folder: str, only_buckets: Sequence[int] | None) -> DataFrame:
