@@ -143,3 +143,21 @@ def test_smallest_keys_equals_plain_top_n(spark, n):
     got = sorted(r[0] for r in co.smallest_keys(df, n).collect())
     want = sorted(r[0] for r in df.orderBy("hadm_id").limit(n).collect())
     assert got == want
+
+
+def test_cohort_join_requires_matching_subject(spark):
+    from wardflow.plans.acquire import CohortSides, join_sides
+
+    notes = spark.createDataFrame(
+        [(1, 10, 100, "a", 1, 1), (2, 20, 101, "b", 1, 1), (3, None, 102, "c", 1, 1)],
+        "hadm_id bigint, subject_id bigint, row_id bigint, cleaned_text string, original_length bigint, cleaned_length bigint",
+    )
+    demo = spark.createDataFrame(
+        [(10, 1, "F", "E", "I", "L", "M", "T", T0, 50), (99, 2, "M", "E", "I", "L", "M", "T", T0, 60), (5, 3, "M", "E", "I", "L", "M", "T", T0, 70)],
+        "subject_id bigint, hadm_id bigint, gender string, ethnicity string, insurance string, language string, "
+        "marital_status string, admission_type string, admittime timestamp_ntz, age_at_admission bigint",
+    )
+    labs = spark.createDataFrame([(1, "x", 0, 1)], "hadm_id bigint, lab_summary string, abnormal_lab_count bigint, total_labs bigint")
+    dx = spark.createDataFrame([(2, "y", 1)], "hadm_id bigint, top_diagnoses string, diagnosis_count bigint")
+    got = join_sides(CohortSides(notes, demo, labs, dx)).collect()
+    assert [(r["hadm_id"], r["subject_id"], r["lab_summary"]) for r in got] == [(1, 10, "x")]
