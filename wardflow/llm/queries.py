@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.language import fit_languages, identify_language
 from wardflow.llm.near_documents import near_duplicate_documents
+from wardflow.llm.near_lines import drop_repeated_lines
 from wardflow.llm.near_vectors import near_duplicate_vectors
+from wardflow.llm.pieces import decode_pieces, encode_pieces
 from wardflow.llm.quality import fit_quality, score_quality
 from wardflow.llm.source_mix import mix_sources
 from wardflow.llm.token_store import describe_token_shards, write_token_shards
@@ -94,3 +96,14 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         _read(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     )
     return describe_token_shards(spark.read.parquet(path))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text restored from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(_read(spark, data_dir, "documents"), model), model)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that repeat another, exactly or nearly."""
+    return drop_repeated_lines(_read(spark, data_dir, "documents"))

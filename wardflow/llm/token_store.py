@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,9 @@ def _foldable(raw: np.ndarray) -> np.ndarray:
     return found
 
 
+# One encoder per Python worker, so that words met in earlier tasks stay known.
+_encoder = lru_cache(maxsize=1)(WordEncoder)
+
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, bool)
@@ -118,11 +122,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = _encoder(tokenizer_file, end_id)
         docs, counts, ids, held = [], [], [], 0
         for batch in batches:
-            if encoder is None:
-                encoder = WordEncoder(tokenizer_file, end_id)
             for at in range(0, batch.num_rows, 4000):
                 part = batch.slice(at, 4000)
                 some, lengths = encoder.encode(part["text"])
