@@ -3,10 +3,9 @@
 Documents are compared as sets of word shingles. Signatures from one hashing pass are cut
 into bands; documents that agree in a whole band share a bucket. Within a bucket only the
 pairs between one centre and the other members are compared (a star), so a bucket of n
-documents costs n - 1 comparisons. Buckets that a star left in several components are
-then compared once more by their signatures, in blocks of bounded size, so that a link
-between two members that both differ from their centre is found as well. Every link is
-confirmed on the full shingle sets.
+documents costs n - 1 comparisons. Buckets that are left with several components take new
+centres from outside their largest one, round by round, until a round finds no more
+links. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,13 +20,12 @@ from pyspark.sql import functions as F
 from wardflow.llm.components import connected_components
 from wardflow.llm.hashing import mix64, shingle_sets, split_words
 from wardflow.llm.minhash import bands, signatures
-from wardflow.llm.stage import in_blocks, map_groups, stage
+from wardflow.llm.stage import stage
 from wardflow.operators.joins import bounded_broadcast
 
 BINS = 256
 BAND_ROWS = 5
 BANDS = 40
-BLOCK = 256
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -57,10 +55,14 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
 
     links = stage(_confirmed(_star_pairs(members), firsts, texts, width, percent), "star-links")
     groups = connected_components(links)
-    rest = _left_pairs(members.select("bucket", "doc_id"), groups, firsts, percent)
-    more = _confirmed(rest, firsts, texts, width, percent)
-    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-    groups = connected_components(joined)
+    crowded = members.where("members > 2").select("bucket", "doc_id")
+    turn = 1
+    while True:
+        more = stage(_confirmed(_next_pairs(crowded, groups, turn), firsts, texts, width, percent), "more-links")
+        if more.isEmpty():
+            break
+        groups = connected_components(more.unionByName(groups.toDF("a", "b")))
+        turn += 1
 
     roots = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("root")
@@ -73,11 +75,11 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary, bands array<long>"
+_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 
 
 def _sketch(width: int):
-    """Set size, a 128-bit digest of the set, one byte per bin, and the band keys."""
+    """Set size, a 128-bit digest of the set, and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
@@ -85,19 +87,17 @@ def _sketch(width: int):
             sizes = np.diff(offsets)
             bins = signatures(hashes, offsets, BINS)
             keys = bands(bins[:, : BANDS * BAND_ROWS], BAND_ROWS)
-            small = (mix64(bins) & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
                     pa.array(sizes),
                     pa.array(_per_set_sum(mix64(hashes), offsets)),
                     pa.array(_per_set_sum(mix64(hashes ^ np.uint64(0x5BF03635)), offsets)),
-                    pa.array([row.tobytes() for row in small], pa.binary()),
                     pa.ListArray.from_arrays(
                         np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel().view(np.int64))
                     ),
                 ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "bands"],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
             )
 
     return run
@@ -133,43 +133,30 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _left_pairs(members: DataFrame, groups: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs between different components of the same bucket.
+def _next_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a new centre with the members of other components, for each mixed bucket.
 
-    Signatures agree in a share of bins near the similarity; pairs stay unless they fall
-    short of ``percent`` by more than five standard deviations.
+    The centre is drawn anew for each bucket and ``turn`` among the members outside the
+    bucket's largest component.
     """
-    labelled = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    labelled = stage(
+        members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        ),
+        "labelled-buckets",
+    )
+    sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1").select("bucket", F.col("top.component").alias("main"))
+    draw = F.struct(F.xxhash64("bucket", "doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
+    centres = labelled.join(largest, "bucket").where("component <> main").groupBy("bucket").agg(F.min(draw).alias("centre"))
+    return (
+        labelled.join(centres, "bucket")
+        .where(F.col("component") != F.col("centre.component"))
+        .select(F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b"))
+        .distinct()
     )
-    mixed = labelled.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low <> high")
-    open_members = stage(labelled.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    blocks = in_blocks(open_members, ["bucket"], "doc_id", BLOCK).join(firsts.select("doc_id", "signature"), "doc_id")
-    share = percent / 100
-    least = BINS * share - 5 * (BINS * share * (1 - share)) ** 0.5
-
-    def compare(group: pa.Table) -> pa.Table | None:
-        ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        across = group["left"][0].as_py() != group["right"][0].as_py()
-        bins = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), BINS)
-        found = []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            apart = component[rest] != component[i]
-            if across:
-                apart &= block[rest] != block[i]
-            near = np.flatnonzero(apart) + i + 1
-            near = near[(bins[near] == bins[i]).sum(axis=1) >= least]
-            if near.size:
-                found.append(np.stack([np.full(near.size, ids[i]), ids[near]]))
-        if not found:
-            return None
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    return map_groups(blocks, ["bucket", "left", "right"], compare, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
