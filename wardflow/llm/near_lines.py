@@ -4,8 +4,10 @@ Lines are normalised and collapsed to distinct ones. Each distinct line gets a 6
 SimHash: every bit is the majority over its words' hashes, so similar lines differ in few
 bits. The fingerprint is cut into five blocks; lines that agree in any two blocks share a
 bucket, which by the pigeonhole principle holds for all lines up to three bits apart and
-for many further apart. Each bucket compares its members with a centre, then those that
-differ from it among themselves, until none is left. Edit similarity confirms each pair.
+for many further apart. Buckets are further split by the lines' length to a power of two.
+Each member is compared with its bucket's first and last line only, so that the pairs
+never outgrow the lines; with ten buckets a line, similar lines still meet. Edit similarity
+confirms each pair.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from wardflow.llm.stage import stage
 from wardflow.operators.joins import bounded_broadcast
 
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-MOST_BITS = 12
-_LANES = 0x0000000100000001
+MOST_BITS = 8
+_LANES = 0x0001000100010001
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
@@ -81,7 +83,9 @@ def _normal(line: Column) -> Column:
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """Place, 128-bit hash, length and SimHash of every line with enough words.
 
-    Each of 32 sums counts two bits of the word hashes, one in either half of a long.
+    Each of 16 sums counts four bits of the word hashes, one in each quarter of a long. A
+    line with 65,536 words or more is sketched by an even share of its words, drawn by
+    their hashes, so that no count overflows.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
         "doc_id", "at", _normal(F.col("raw")).alias("line")
@@ -94,15 +98,22 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
         F.length("line").alias("letters"),
         F.split("line", " ").alias("words"),
     ).where(F.size("words") >= min_words)
-    hashed = words.withColumn("word", F.explode("words")).withColumn("word", F.xxhash64("word")).drop("words")
+    share = F.floor(F.size("words") / 32768) + 1
+    hashed = (
+        words.withColumn("share", share)
+        .withColumn("word", F.explode("words"))
+        .withColumn("word", F.xxhash64("word"))
+        .where("share = 1 or pmod(word, share) = 0")
+        .drop("words", "share")
+    )
     sums = hashed.groupBy("doc_id", "at", "hash_a", "hash_b", "letters").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(32)],
+        *[F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)],
     )
     bits = []
-    for k in range(32):
-        low, high = F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{k}", 32)
-        bits += [F.when(c * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)) for c, at in ((low, k), (high, k + 32))]
+    for at in range(64):
+        count = F.shiftrightunsigned(f"s{at % 16}", at - at % 16).bitwiseAND(F.lit(0xFFFF))
+        bits.append(F.when(count * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)))
     simhash = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")
     return sums.select("doc_id", "at", "hash_a", "hash_b", "letters", simhash.alias("simhash"))
 
@@ -114,27 +125,25 @@ def _signed(value: int) -> int:
 def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct lines whose edit similarity is high enough."""
     part = lambda block: F.shiftrightunsigned("simhash", block[0]).bitwiseAND(F.lit((1 << block[1]) - 1))
-    keys = F.array(*[F.xxhash64(F.lit(k), part(x), part(y)) for k, (x, y) in enumerate(combinations(BLOCKS, 2))])
+    class_ = F.floor(F.log2("letters"))
+    keys = F.array(*[F.xxhash64(F.lit(k), class_, part(x), part(y)) for k, (x, y) in enumerate(combinations(BLOCKS, 2))])
     entries = distinct.select("line", "simhash", "letters", F.explode(keys).alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    open_entries = stage(entries.join(shared, "bucket"), "line-buckets")
-    near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("centre.simhash"))) <= MOST_BITS) & (
-        F.least("letters", "centre.letters") >= similarity * F.greatest("letters", "centre.letters")
+    ends = entries.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+    near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("centre_hash"))) <= MOST_BITS) & (
+        F.least("letters", "centre_letters") >= similarity * F.greatest("letters", "centre_letters")
+    )
+    met = (
+        entries.join(ends, "bucket")
+        .select("line", "simhash", "letters", F.explode(F.array("first", "last")).alias("centre"))
+        .where("line <> centre")
+        .distinct()
+    )
+    centres = distinct.select(
+        F.col("line").alias("centre"), F.col("simhash").alias("centre_hash"), F.col("letters").alias("centre_letters")
+    )
+    pairs = met.join(centres, "centre").where(near).select(
+        F.greatest("line", "centre").alias("a"), F.least("line", "centre").alias("b")
     )
-    pairs = None
-    while not open_entries.isEmpty():
-        centres = open_entries.groupBy("bucket").agg(
-            F.min(F.struct("line", "simhash", "letters")).alias("centre"), F.count(F.lit(1)).alias("n")
-        ).where("n > 1")
-        compared = stage(
-            open_entries.join(centres, "bucket").where(F.col("line") != F.col("centre.line")).withColumn("near", near),
-            "line-stars",
-        )
-        found = compared.where("near").select(F.col("line").alias("a"), F.col("centre.line").alias("b"))
-        pairs = found if pairs is None else pairs.unionByName(found)
-        open_entries = compared.where("not near and n > 2").select("bucket", "line", "simhash", "letters")
-    if pairs is None:
-        return distinct.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0)
     pairs = stage(pairs.distinct(), "line-pairs")
     return _confirmed(texts, distinct, pairs, similarity)
 
