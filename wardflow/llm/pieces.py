@@ -9,13 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardflow.llm.piece_transducer import compile_transducer
+from wardflow.llm.piece_transducer import PieceTransducer, compile_transducer
 
-# One machine per Python worker and model, so that words met in earlier tasks stay known.
-_machine = lru_cache(maxsize=1)(compile_transducer)
 _PORTION = 500
 
 
+@lru_cache(maxsize=1)
+def _machine(model_file: str) -> PieceTransducer:
+    """One machine per Python worker, so that words met in earlier tasks stay known."""
+    return compile_transducer(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode every whole text.
 

@@ -94,8 +94,11 @@ def _foldable(raw: np.ndarray) -> np.ndarray:
     return found
 
 
-# One encoder per Python worker, so that words met in earlier tasks stay known.
-_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """One encoder per Python worker, so that words met in earlier tasks stay known."""
+    return WordEncoder(path, end_id)
+
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
