@@ -179,3 +179,48 @@ def test_bucketed_keyed_table_reads_only_touched_buckets(spark, tmp_out):
     full = {r["k"]: r["v"] for r in t.current().collect()}
     assert len(full) == 40 and full[3] == "new"
     assert {k: v for k, v in full.items() if k in part} == part
+
+
+def test_unflagged_labs_count_as_not_abnormal(spark):
+    labs = spark.createDataFrame(
+        [(1, 7, 5, None), (2, 7, 5, None), (2, 7, 5, None), (3, 8, 5, "abnormal"), (4, 8, 5, "delta")],
+        "row_id bigint, hadm_id bigint, itemid bigint, flag string",
+    ).withColumn("charttime", F.lit("2130-01-01").cast("timestamp_ntz"))
+    items = spark.createDataFrame([(5, "Glucose")], "itemid bigint, label string")
+    got = {r["hadm_id"]: (r["abnormal_lab_count"], r["total_labs"]) for r in co.lab_rollup(labs, items).collect()}
+    assert got == {7: (0, 2), 8: (1, 2)}
+
+
+def _features(spark, rows):
+    return spark.createDataFrame(rows, "subject_id bigint, hadm_id bigint, split string, text_chars bigint, indicators map<string,int>")
+
+
+def test_split_report_lists_empty_splits(spark):
+    from wardflow.operators import split
+
+    got = split.split_report(_features(spark, [(1, 1, "train", 5, {"adm_A": 1})]), names=["adm_A"]).collect()
+    assert {r["split"]: (r["rows"], r["patients"], r["adm_means"]["adm_A"]) for r in got} == {
+        "train": (1, 1, 1.0), "val": (0, 0, None), "test": (0, 0, None), "all": (1, 1, 1.0)
+    }
+
+
+@pytest.mark.parametrize(
+    "rows,message",
+    [
+        ([(1, 1, "train", 5, {"ins_A": 1}), (2, 2, "val", None, {"ins_A": 1})], "lacks features"),
+        ([(1, 1, "train", 5, {"ins_A": 1, "ins_a": 0})], "only in case"),
+    ],
+)
+def test_pack_refuses_what_could_not_be_used(spark, tmp_out, rows, message):
+    texts = spark.createDataFrame([(1, "a"), (2, "b")], "hadm_id bigint, cleaned_text string")
+    with pytest.raises(ValueError, match=message):
+        model.pack_dataset(_features(spark, rows), texts, tmp_out)
+
+
+def test_split_stratifies_from_indicators_alone(spark, tmp_out):
+    rows = [(p, p, 5, {"adm_A": int(p % 2), "adm_B": int(p % 2 == 0)}) for p in range(40)]
+    feats = spark.createDataFrame(rows, "subject_id bigint, hadm_id bigint, text_chars bigint, indicators map<string,int>")
+    labels = spark.createDataFrame([(p, "A" if p % 2 else "B", 1) for p in range(40)], "subject_id bigint, label string, admissions bigint")
+    alone = model.split_dataset(feats, os.path.join(tmp_out, "a"), stratify=True).assigned
+    labelled = model.split_dataset(feats, os.path.join(tmp_out, "b"), labels=labels).assigned
+    assert sorted(alone.select("hadm_id", "split").collect()) == sorted(labelled.select("hadm_id", "split").collect())

@@ -138,10 +138,10 @@ def test_describe_numeric_exact_quartiles(spark):
 
 
 @pytest.mark.parametrize("n", [1, 10, 700, 5000, 20000])
-def test_smallest_keys_equals_plain_top_n(spark, n):
+def test_limit_cohort_keeps_smallest_ids(spark, n):
     df = spark.range(0, 9000, 1, 7).select(((F.col("id") * 7919) % 100003).alias("hadm_id")).distinct()
-    got = sorted(r[0] for r in co.smallest_keys(df, n).collect())
-    want = sorted(r[0] for r in df.orderBy("hadm_id").limit(n).collect())
+    got = sorted(r[0] for r in co.limit_cohort(df, n).collect())
+    want = sorted(r[0] for r in df.collect())[:n]
     assert got == want
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,25 +73,28 @@ def longest_per_key(
     text: str = "text",
     tie_break: str = "row_id",
     carry: Sequence[str] = ("row_id", "subject_id"),
+    keep_text: bool = True,
 ) -> DataFrame:
     """One row per ``key``: the longest ``text`` in code points, ties to the smallest ``tie_break``.
 
     Null text ranks below every non-null text (including the empty one). Written as a
     grouped ``max`` over a struct so Spark keeps only the current winner per key on the
     map side; a key with very many rows never reaches one task whole. Returns ``key``,
-    the ``carry`` columns, ``original_length`` and ``text``.
+    the ``carry`` columns, ``original_length`` and, with ``keep_text``, ``text``; without
+    it no text is shuffled.
     """
+    kept_text = [text] if keep_text else []
     rank = F.struct(
         F.coalesce(char_length(text), F.lit(-1)).alias("len"),
         (-F.col(tie_break)).alias("neg_tie"),
-        *[F.col(c).alias(c) for c in dict.fromkeys([*carry, text])],
+        *[F.col(c).alias(c) for c in dict.fromkeys([*carry, *kept_text])],
     )
     best = df.groupBy(key).agg(F.max(rank).alias("best"))
     return best.select(
         key,
         *[F.col(f"best.{c}").alias(c) for c in carry],
-        char_length(F.col(f"best.{text}")).alias("original_length"),
-        F.col(f"best.{text}").alias(text),
+        F.when(F.col("best.len") >= 0, F.col("best.len")).alias("original_length"),
+        *[F.col(f"best.{c}").alias(c) for c in kept_text],
     )
 
 
@@ -101,42 +104,19 @@ def longest_note_per_admission(notes: DataFrame) -> DataFrame:
     Copies of a note cannot change the maximum, so no dedupe runs before it.
     """
     kept = filter_category(notes).where(F.col("hadm_id").isNotNull())
-    best = longest_per_key(kept.select("row_id", "subject_id", "hadm_id", "text"))
+    best = longest_per_key(kept.select("row_id", "subject_id", "hadm_id", "text"), keep_text=False)
     return best.select("hadm_id", "row_id", "subject_id", "original_length")
 
 
 def limit_cohort(df: DataFrame, n: int = 5000, key: str = "hadm_id") -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (all rows if fewer); not a random sample.
 
-    Lazy form: Spark plans ``orderBy().limit()`` as a per-partition top-n and a merge of
-    at most ``n`` rows per partition. :func:`smallest_keys` narrows the input first.
+    Spark plans ``orderBy().limit()`` as a top-n per partition and a merge of those, so no
+    task holds more than ``n`` rows of each partition.
     """
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
-def smallest_keys(df: DataFrame, n: int = 5000, key: str = "hadm_id", accuracy: int = 10_000) -> DataFrame:
-    """The ``n`` rows with the smallest unique ``key``, narrowing to candidates first.
-
-    A plain top-n merges up to ``n`` rows from every partition in one task. Here an
-    approximate quantile gives a cut-off a little above the ``n``-th key; the rows at or
-    below it are counted, and only if there are at least ``n`` of them is the exact top
-    ``n`` taken from that candidate set (about ``n`` rows in total). Otherwise - or when
-    ``n`` covers most of the table - it falls back to the plain top-n. Either way the
-    result is exact.
-    """
-    total = df.count()
-    if total <= n:
-        return df
-    share = min(1.0, n / total + 2.0 / accuracy)
-    if share >= 0.5:
-        return limit_cohort(df, n, key)
-    cut = df.agg(F.percentile_approx(key, share, accuracy).alias("c")).collect()[0]["c"]
-    candidates = df.where(F.col(key) <= F.lit(cut))
-    if candidates.count() < n:
-        return limit_cohort(df, n, key)
-    return limit_cohort(candidates, n, key)
-
-
 def drop_sensitive(df: DataFrame, cols: Sequence[str] = ("dob", "charttime")) -> DataFrame:
     """Drop identifying or unneeded columns (birth date, note chart time) if present."""
     return df.drop(*[c for c in cols if c in df.columns])
@@ -235,20 +215,26 @@ def first_n_joined(per_value: DataFrame, key: str, order: str, value: str, n: in
     return last.select(key, F.array_join("_values", sep).alias("_joined"), *sums)
 
 
+def _is_abnormal() -> Column:
+    """1 for results flagged abnormal, 0 for all others, those without a flag included."""
+    return F.coalesce(F.col("flag") == F.lit(ABNORMAL_FLAG), F.lit(False)).cast("int")
+
+
 def lab_events_per_row(labs: DataFrame) -> DataFrame:
     """Admission lab results, one row per ``row_id``, keeping only what the rollup uses.
 
-    Copies agree in every column, so per-``row_id`` minima recover the row; all buffers
-    are fixed-width, which keeps this a hash aggregate combined map-side.
+    Events are dealt by admission once; removing copies (which agree in every column) and
+    all later steps per admission reuse that partitioning.
     """
     return (
         labs.where(F.col("hadm_id").isNotNull())
-        .groupBy("row_id")
+        .select("hadm_id", "row_id", "itemid", "charttime", "flag")
+        .repartition("hadm_id")
+        .groupBy("hadm_id", "row_id")
         .agg(
-            F.min("hadm_id").alias("hadm_id"),
             F.min("itemid").alias("itemid"),
             F.min("charttime").alias("charttime"),
-            F.max((F.col("flag") == F.lit(ABNORMAL_FLAG)).cast("int")).alias("abnormal"),
+            F.max(_is_abnormal()).alias("abnormal"),
         )
     )
 
@@ -262,7 +248,7 @@ def rollup_labs(labeled: DataFrame, n: int = 10, key: str = "hadm_id") -> DataFr
     level aggregates by (admission, label) with map-side combining; the second level
     is a window over each admission's labels.
     """
-    abnormal = F.col("abnormal") if "abnormal" in labeled.columns else (F.col("flag") == F.lit(ABNORMAL_FLAG)).cast("int")
+    abnormal = F.col("abnormal") if "abnormal" in labeled.columns else _is_abnormal()
     per_label = labeled.groupBy(key, "label").agg(
         F.min(F.struct("charttime", "itemid", "row_id")).alias("first"),
         F.count(F.lit(1)).alias("total_labs"),

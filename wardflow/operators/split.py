@@ -228,11 +228,17 @@ def stratified_group_split(
 
 
 def split_report(df: DataFrame, group_key: str = "subject_id", indicators: str = "indicators", prefix: str = "adm", names: Sequence[str] = ()) -> DataFrame:
-    """Rows, entities and ``prefix`` indicator means (half-even to 4 places) per split and ``all``."""
+    """Rows, entities and ``prefix`` indicator means (half-even to 4 places) per split and ``all``; an empty split has 0 rows."""
     means = F.create_map(
         *[x for name in names for x in (F.lit(name), F.bround(F.avg(F.col(indicators)[name].cast("double")), 4))]
     ) if names else F.create_map().cast("map<string,double>")
     aggs = [F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct(group_key).cast("bigint").alias("patients"), means.alias("adm_means")]
-    per_split = df.groupBy("split").agg(*aggs)
+    named = df.sparkSession.createDataFrame([(s,) for s in SPLITS], "split string")
+    per_split = named.join(df.groupBy("split").agg(*aggs), "split", "left").select(
+        "split",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients"),
+        F.coalesce("adm_means", F.create_map(*[x for name in names for x in (F.lit(name), F.lit(None).cast("double"))]).cast("map<string,double>")).alias("adm_means"),
+    )
     overall = df.agg(*aggs).select(F.lit("all").alias("split"), "*")
     return per_split.unionByName(overall)

@@ -107,11 +107,10 @@ def fill_language(df: DataFrame, value: str = "UNKNOWN") -> DataFrame:
     return fill_missing(df, {"language": value})
 
 
-def clean_rows(raw: DataFrame, min_chars: int = MIN_CHARS, dedupe: bool = True) -> DataFrame:
+def clean_rows(raw: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The cleaned cohort as a lazy DataFrame."""
     kept = filter_short_text(normalize_cohort_text(raw), min_chars)
-    if dedupe:
-        kept = dedupe_first(kept, "hadm_id", ["subject_id"])
+    kept = dedupe_first(kept, "hadm_id", ["subject_id"])
     return fill_language(coerce_numeric(conform_schema(kept)))
 
 
@@ -141,7 +140,7 @@ class CleanRun:
 def clean_cohort(raw: DataFrame, out_dir: str, min_chars: int = MIN_CHARS) -> CleanRun:
     """Run the cleaning job: funnel, cleaned table (overwritten on rerun) and checks report."""
     funnel = write_and_read_report(cleaning_funnel(raw, min_chars), f"{out_dir}/reports/cleaning_funnel")[0]
-    cleaned = clean_rows(raw, min_chars, dedupe=funnel["dropped_duplicate"] > 0)
+    cleaned = clean_rows(raw, min_chars)
     path = f"{out_dir}/cleaned_cohort"
     cleaned = materialize(cleaned, path)
     checks = write_and_read_report(cleaned_checks(cleaned), f"{out_dir}/reports/cleaned_checks")

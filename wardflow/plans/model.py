@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wardflow.operators import bias, quality, scale, split
 from wardflow.operators.cohort import attach_text
-from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary
+from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot
 from wardflow.sources.files import materialize, read_report, write_and_read_report, write_csv, write_parquet, write_report
 
 ADM_PREFIX = "adm"
@@ -128,12 +128,19 @@ def split_dataset(
     seed: int = 42,
     labels: DataFrame | None = None,
     group_key: str = "subject_id",
+    stratify: bool = False,
 ) -> SplitRun:
     """Split rows by patient; stratified when ``labels`` (one label per patient) is given.
 
+    With ``stratify`` and no ``labels``, each patient's label is the admission type most
+    frequent among their rows' ``adm_*`` indicators, so a feature table alone is enough.
+
     Writes one table per split (partitions of one Parquet table by ``split``) and the
     split report as JSON.
     """
+    if labels is None and stratify:
+        types = features.select(group_key, decode_one_hot("indicators", ADM_PREFIX).alias("type"))
+        labels = split.group_mode(types, group_key, "type")
     if labels is None:
         assigned = split.group_split(features, group_key, ratios, seed)
     else:
@@ -161,25 +168,33 @@ class PackRun:
 PACK_KEYS = ("subject_id", "hadm_id", "split", "cleaned_text")
 
 
+def _check_features(assigned: DataFrame, columns: Sequence[str], indicators: Sequence[str]) -> None:
+    if not columns:
+        raise ValueError("no numeric feature to pack")
+    names = sorted([*PACK_KEYS, *columns, *indicators], key=str.lower)
+    same = [pair for pair in zip(names, names[1:]) if pair[0].lower() == pair[1].lower()]
+    if same:
+        raise ValueError(f"columns differ only in case and could not be read back: {same}")
+    for row in assigned.groupBy("split").agg(*[F.count(c).alias(c) for c in columns]).collect():
+        missing = [c for c in columns if row[c] == 0]
+        if missing:
+            raise ValueError(f"split {row['split']} lacks features {missing}")
+
+
 def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str = "hadm_id") -> PackRun:
     """Attach text, fit the scaler on train rows only and standardise every split.
 
-    Writes the packed rows as Parquet partitioned by split and as CSV (indicators spread
-    into one column each, in feature order), the feature order and the scaler
-    statistics as JSON. Fails if there is no numeric feature or a split lacks one.
+    Writes the packed rows as Parquet partitioned by split and as one CSV folder per split
+    (``csv_train`` and so on in ``paths``; indicators spread into one column each, in feature order), the feature order and the scaler
+    statistics as JSON. Fails before writing if there is no numeric feature, if a split with
+    rows has no value of one, or if two columns differ only in case.
     """
     vocabulary = vocabulary_from_features(assigned)
     columns = [c for c in scale.numeric_features(assigned) if c not in ("split",)]
     order = [*columns, *vocabulary.indicators()]
-    if not order:
-        raise ValueError("no numeric feature to pack")
-    present = {r["split"] for r in assigned.select("split").distinct().collect()}
-    for s in present:
-        missing = [c for c in columns if c not in assigned.columns]
-        if missing:
-            raise ValueError(f"split {s} lacks features {missing}")
+    _check_features(assigned, columns, vocabulary.indicators())
+    stats = scale.fit_scaler(assigned.where(F.col("split") == "train"), columns, vocabulary.indicators())
     with_text = attach_text(assigned, texts, key)
-    stats = scale.fit_scaler(with_text.where(F.col("split") == "train"), columns, vocabulary.indicators())
     packed = scale.standardize(with_text, stats, keep=PACK_KEYS)
     path = f"{out_dir}/packed"
     write_parquet(packed, f"{path}/parquet", partition_by=["split"])
@@ -187,7 +202,9 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
     wide = packed.select(
         *PACK_KEYS, *columns, *[F.col("indicators")[n].alias(n) for n in vocabulary.indicators()]
     )
-    write_csv(wide, f"{path}/csv", quote_all=False)
+    csv = {name: f"{path}/csv/{name}" for name in split.SPLITS}
+    for name, folder in csv.items():
+        write_csv(wide.where(F.col("split") == name), folder, quote_all=False)
     spark = assigned.sparkSession
     write_report(spark.createDataFrame([(i + 1, f) for i, f in enumerate(order)], "position int, feature string"), f"{out_dir}/reports/feature_order")
     write_report(scale.stats_table(assigned, stats), f"{out_dir}/reports/scaler_stats")
@@ -195,6 +212,6 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
         packed.select(*PACK_KEYS, *columns, "indicators"),
         stats,
         order,
-        {"parquet": f"{path}/parquet", "csv": f"{path}/csv"},
+        {"parquet": f"{path}/parquet", **{f"csv_{name}": folder for name, folder in csv.items()}},
         wide.schema,
     )

@@ -57,7 +57,7 @@ def longest_note_per_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_admissions(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     """The ``n`` smallest admission ids after keeping one note per admission."""
     longest = materialize(longest_note_per_admission(spark, data_dir), scratch_dir(spark, "longest_notes") + "/longest")
-    return co.smallest_keys(longest, n)
+    return co.limit_cohort(longest, n)
 
 
 def strip_deid_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -609,7 +609,8 @@ def pack_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_model_ready_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packed splits as CSV and Parquet plus JSON reports; returns the CSV read back."""
     run = _pack_job(spark, data_dir)
-    return read_csv(spark, run.paths["csv"], run.csv_schema)
+    parts = [read_csv(spark, run.paths[f"csv_{name}"], run.csv_schema) for name in split.SPLITS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def notes_to_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:

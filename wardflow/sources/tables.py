@@ -85,42 +85,22 @@ def scan_table(
     return df
 
 
-# Tables whose rows carry heavy per-row work (regex scans of note text). Tables that
-# are aggregated first (labs, diagnoses) gain nothing from spreading: their scan task
-# only feeds a map-side partial aggregation.
-WORK_TABLES = ("noteevents",)
-
-
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Redistribute ``df`` round-robin when it arrives in fewer partitions than there are cores.
-
-    A table stored as a few large Parquet row groups is read by as few tasks, which
-    leaves most cores idle during CPU-heavy text work. Large tables arrive in far more
-    partitions than cores, so on a cluster this is a no-op and adds no shuffle.
-    """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Warehouse:
     """The six warehouse tables plus the note lexicon under one folder.
 
-    Reads of the work tables are spread over all cores when the files hold fewer
-    partitions than that (see :func:`spread`); filters and column pruning still reach
-    the Parquet scan below the redistribution.
+    ``note_partitions`` deals the notes evenly to that many partitions, for the rare table
+    stored in fewer row groups than there are cores; by default they are read as stored.
     """
 
-    def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet", spread_tables: Iterable[str] = WORK_TABLES):
+    def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet", note_partitions: int | None = None):
         self.spark = spark
         self.source = source
         self.fmt = fmt
-        self.spread_tables = tuple(spread_tables)
+        self.note_partitions = note_partitions
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         df = scan_table(self.spark, self.source, name, columns, self.fmt)
-        return spread(df) if name in self.spread_tables else df
+        return df.repartition(self.note_partitions) if self.note_partitions and name == "noteevents" else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

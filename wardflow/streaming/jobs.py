@@ -35,7 +35,7 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def read_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files of a warehouse table as they land, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
@@ -64,7 +64,7 @@ def discharge_cohort_stream(
     landing: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the longest discharge note per admission, markers removed, as notes arrive.
@@ -109,7 +109,7 @@ def note_feature_stream(
     lexicon: Lexicon,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the text features of every newly filed note exactly once per ``row_id``.
@@ -154,7 +154,7 @@ def lab_rollup_stream(
     out_dir: str,
     checkpoint: str,
     n: int = 10,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compact_every: int = 16,
 ) -> StreamingQuery:
@@ -223,7 +223,7 @@ def lab_quarantine_stream(
     items: DataFrame,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Route streaming lab rows to a clean table or a quarantine with reasons.
