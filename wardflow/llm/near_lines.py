@@ -33,8 +33,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     ``docs`` has ``doc_id`` (integer, unique) and ``text``; other columns are ignored.
     Lines end in a line feed. They are compared lower-cased, with every run of characters
     other than letters and digits as one space. Two lines are similar if their edit
-    distance is at most 1 - ``similarity`` of the longer one's length; groups are
-    connected by such pairs. The occurrence with the smallest ``doc_id``, then the first in
+    distance is at most 1 - ``similarity`` of the longer one's length and they share half
+    of their distinct words; groups are connected by such pairs. The occurrence with the smallest ``doc_id``, then the first in
     the text, stays. Lines of fewer than ``min_words`` words, blank ones included, always
     stay.
 
@@ -159,10 +159,13 @@ def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similari
         .select("w.line", _normal(F.col("w.raw")).alias("words"))
     )
     wanted = stage(wanted, "line-texts")
+    # Unlike lines are told apart by their words, which costs far less than an edit distance.
+    words = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
+    alike = 2 * F.size(F.array_intersect(*words)) >= F.greatest(*map(F.size, words))
     most = F.floor((1 - similarity) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
     return (
         pairs.join(wanted.toDF("a", "text_a"), "a")
         .join(wanted.toDF("b", "text_b"), "b")
-        .where(F.levenshtein("text_a", "text_b") <= most)
+        .where(F.when(alike, F.levenshtein("text_a", "text_b") <= most).otherwise(False))
         .select("a", "b")
     )
