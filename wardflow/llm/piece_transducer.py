@@ -18,7 +18,6 @@ from collections.abc import Iterable
 import sentencepiece
 
 MARK = "▁"
-PIECE_WEIGHT, BYTE_WEIGHT = 1, 4
 _MOST_CACHED = 1_000_000
 _NEVER = float("-inf")
 
@@ -85,33 +84,47 @@ class PieceTransducer:
         """Ids along the shortest path for a text whose spaces are already marks.
 
         Merging a text's start has one result, so at most one piece arc into a position
-        respects all boundaries, and the position alone can stand for the state.
+        respects all boundaries, and the position alone can stand for the state. All other
+        paths weigh infinitely much, so the first one to reach the end is the shortest.
+        The lattice is only built along the way: longest arcs first, which weigh least for
+        the text they cover, and back to the next shorter one where no arc goes on.
         """
-        size = len(text)
-        weight: list[float] = [0.0] + [float("inf")] * size
-        arrived: list[str] = [""] * (size + 1)
-        for begin in range(size):
-            last, total = arrived[begin], weight[begin] + PIECE_WEIGHT
-            state = self.arcs
-            for end in range(begin + 1, size + 1):
-                state = state.get(text[end - 1])
-                if state is None:
+        size, ids = len(text), self.ids
+        path, ends = [""], [0]
+        waiting = [self._arcs_from(text, 0)]
+        seen = {0}
+        while ends[-1] < size:
+            last = path[-1]
+            while waiting[-1]:
+                piece = waiting[-1].pop()
+                end = ends[-1] + len(piece)
+                if end not in seen and (last not in ids or piece not in ids or self.boundary(last, piece)):
+                    seen.add(end)
+                    path.append(piece)
+                    ends.append(end)
+                    waiting.append(self._arcs_from(text, end))
                     break
-                piece = state.get("")
-                if piece is not None and total < weight[end]:
-                    if last not in self.ids or self.boundary(last, piece):
-                        weight[end], arrived[end] = total, piece
-            if text[begin] not in self.ids and weight[begin] + BYTE_WEIGHT < weight[begin + 1]:
-                weight[begin + 1], arrived[begin + 1] = weight[begin] + BYTE_WEIGHT, text[begin]
-        path, at = [], size
-        while at:
-            piece = arrived[at]
-            if piece in self.ids:
-                path.append(self.ids[piece])
             else:
-                path.extend(self.byte_ids[b] for b in reversed(piece.encode()))
-            at -= len(piece)
-        return tuple(reversed(path))
+                path.pop(), ends.pop(), waiting.pop()
+        found: list[int] = []
+        for piece in path[1:]:
+            if piece in ids:
+                found.append(ids[piece])
+            else:
+                found.extend(self.byte_ids[b] for b in piece.encode())
+        return tuple(found)
+
+    def _arcs_from(self, text: str, begin: int) -> list[str]:
+        """What the arcs out of a position read, the longest piece last."""
+        found = [] if text[begin : begin + 1] in self.ids else [text[begin : begin + 1]]
+        state = self.arcs
+        for at in range(begin, len(text)):
+            state = state.get(text[at])
+            if state is None:
+                break
+            if "" in state:
+                found.append(state[""])
+        return found
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a whole text; none for an empty one."""

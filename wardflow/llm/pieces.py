@@ -53,7 +53,9 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _PORTION):
                 part = batch.slice(at, _PORTION)
-                texts = [machine.decode(ids) for ids in part["pieces"].to_pylist()]
+                ids = part["pieces"].flatten().to_numpy().tolist()
+                ends = np.cumsum(part["pieces"].value_lengths().to_numpy()).tolist()
+                texts = [machine.decode(ids[b:e]) for b, e in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["pieces"], pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"]
                 )

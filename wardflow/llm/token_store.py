@@ -6,6 +6,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,45 +48,56 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.counts = [self.end], [1]
+        """Start with the end id alone, as word 0."""
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.counts = self.end, np.ones(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and the ids per text."""
         special = b"<|" in text_bytes(texts)[0].tobytes()
         words = split_words(texts, None if special else _foldable, _cuts)
-        if len(self.places) > MOST_CACHED:
+        if self.hashes.size > MOST_CACHED:
             self._forget()
         coded = pa.array(words.hashes).dictionary_encode()
         known = coded.dictionary.to_numpy()
         index = coded.indices.to_numpy()
         self._learn(words, known, index)
-        places = np.fromiter((self.places[h] for h in known.tolist()), np.int64, known.size)
-        sequence = np.insert(places[index] if known.size else places, words.offsets[1:], 0)
-        counts = np.array(self.counts, np.int64)
-        flat = np.concatenate(self.ids)
-        starts = np.cumsum(counts) - counts
-        lengths = counts[sequence]
+        places = self.places[np.searchsorted(self.hashes, known)]
+        sequence = np.insert(places[index], words.offsets[1:], 0)
+        starts = np.cumsum(self.counts) - self.counts
+        lengths = self.counts[sequence]
         ends = np.cumsum(lengths)
-        ids = flat[np.repeat(starts[sequence] - (ends - lengths), lengths) + np.arange(ends[-1] if ends.size else 0)]
+        ids = self.ids[
+            np.repeat(starts[sequence] - (ends - lengths), lengths) + np.arange(ends[-1] if ends.size else 0)
+        ]
         closing = words.offsets[1:] + np.arange(len(texts))
         return ids, np.diff(np.concatenate([[0], ends[closing]]))
 
     def _learn(self, words: Words, known: np.ndarray, index: np.ndarray) -> None:
         """Encode words not seen before."""
+        fresh = np.flatnonzero(~np.isin(known, self.hashes))
+        if not fresh.size:
+            return
         first = np.zeros(known.size, np.int64)
         first[index[::-1]] = np.arange(index.size)[::-1]
-        fresh = [(h, at) for h, at in zip(known.tolist(), first.tolist()) if h not in self.places]
-        if not fresh:
-            return
-        data = words.data.tobytes()
-        starts, lengths = words.starts, words.lengths
-        parts = [data[starts[at] : starts[at] + lengths[at]].decode() for _, at in fresh]
-        for (h, _), found in zip(fresh, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.places[h] = len(self.counts)
-            self.counts.append(len(found.ids))
-            self.ids.append(np.array(found.ids, np.int32))
-        self.ids = [np.concatenate(self.ids)]
+        found = self.tokenizer.encode_batch_fast(_texts(words, first[fresh]), add_special_tokens=False)
+        ids = [f.ids for f in found]
+        places = np.arange(fresh.size) + self.counts.size
+        self.counts = np.concatenate([self.counts, np.fromiter(map(len, ids), np.int64, len(ids))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+        hashes = np.concatenate([self.hashes, known[fresh]])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], np.concatenate([self.places, places])[order]
+
+
+def _texts(words: Words, chosen: np.ndarray) -> list[str]:
+    """The chosen words as strings; none holds a line feed, so all are decoded as one text."""
+    lengths = words.lengths[chosen] + 1
+    ends = np.cumsum(lengths)
+    at = np.repeat(words.starts[chosen] - (ends - lengths), lengths) + np.arange(ends[-1])
+    data = words.data[np.minimum(at, words.data.size - 1)]
+    data[ends - 1] = 10
+    return data[:-1].tobytes().decode().split("\n")
 
 
 def _foldable(raw: np.ndarray) -> np.ndarray:
