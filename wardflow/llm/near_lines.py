@@ -24,7 +24,8 @@ from wardflow.operators.joins import bounded_broadcast
 
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 MOST_BITS = 8
-_LANES = 0x0001000100010001
+KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
+_LANES = 0x0101010101010101
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
@@ -83,9 +84,9 @@ def _normal(line: Column) -> Column:
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """Place, 128-bit hash, length and SimHash of every line with enough words.
 
-    Each of 16 sums counts four bits of the word hashes, one in each quarter of a long. A
-    line with 65,536 words or more is sketched by an even share of its words, drawn by
-    their hashes, so that no count overflows.
+    Each of 8 sums counts eight bits of the word hashes, one in each byte of a long. A line
+    of 128 words or more is sketched by its distinct words: the first and an even share of
+    the others, drawn by their hashes, about 64 in all, so that no count outgrows its byte.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
         "doc_id", "at", _normal(F.col("raw")).alias("line")
@@ -97,25 +98,31 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
         F.xxhash64(F.lit(1), "line").alias("hash_b"),
         F.length("line").alias("letters"),
         F.split("line", " ").alias("words"),
-    ).where(F.size("words") >= min_words)
-    share = F.floor(F.size("words") / 32768) + 1
+    )
+    size = F.size("words")
+    counted = F.when(size >= 128, F.array_distinct("words")).when(size >= min_words, F.col("words"))
+    # The outer form keeps Spark from normalising each line again to filter before it.
     hashed = (
-        words.withColumn("share", share)
-        .withColumn("word", F.explode("words"))
-        .withColumn("word", F.xxhash64("word"))
-        .where("share = 1 or pmod(word, share) = 0")
-        .drop("words", "share")
+        words.select(*KEY, counted.alias("words"))
+        .select(
+            *KEY,
+            F.when(size >= 128, F.floor(size / 64)).otherwise(1).alias("share"),
+            F.posexplode_outer("words").alias("place", "word"),
+        )
+        .where("word is not null")
+        .select(*KEY, "share", "place", F.xxhash64("word").alias("word"))
+        .where("share = 1 or place = 0 or pmod(word, share) = 0")
     )
-    sums = hashed.groupBy("doc_id", "at", "hash_a", "hash_b", "letters").agg(
+    sums = hashed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)],
+        *[F.try_sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(8)],
     )
     bits = []
     for at in range(64):
-        count = F.shiftrightunsigned(f"s{at % 16}", at - at % 16).bitwiseAND(F.lit(0xFFFF))
+        count = F.shiftrightunsigned(f"s{at % 8}", at - at % 8).bitwiseAND(F.lit(0xFF))
         bits.append(F.when(count * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)))
     simhash = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")
-    return sums.select("doc_id", "at", "hash_a", "hash_b", "letters", simhash.alias("simhash"))
+    return sums.select(*KEY, simhash.alias("simhash"))
 
 
 def _signed(value: int) -> int:
@@ -125,9 +132,12 @@ def _signed(value: int) -> int:
 def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct lines whose edit similarity is high enough."""
     part = lambda block: F.shiftrightunsigned("simhash", block[0]).bitwiseAND(F.lit((1 << block[1]) - 1))
-    class_ = F.floor(F.log2("letters"))
-    keys = F.array(*[F.xxhash64(F.lit(k), class_, part(x), part(y)) for k, (x, y) in enumerate(combinations(BLOCKS, 2))])
-    entries = distinct.select("line", "simhash", "letters", F.explode(keys).alias("bucket"))
+    # A line enters the class of its own length and that of the shortest line it may match.
+    classes = F.array_distinct(F.array(*[F.floor(F.log2(F.col("letters") * x)) for x in (1.0, similarity)]))
+    keys = F.array(*[F.xxhash64(F.lit(k), "class", part(x), part(y)) for k, (x, y) in enumerate(combinations(BLOCKS, 2))])
+    entries = distinct.select("line", "simhash", "letters", F.explode(classes).alias("class")).select(
+        "line", "simhash", "letters", F.explode(keys).alias("bucket")
+    )
     ends = entries.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("centre_hash"))) <= MOST_BITS) & (
         F.least("letters", "centre_letters") >= similarity * F.greatest("letters", "centre_letters")
@@ -160,12 +170,21 @@ def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similari
     )
     wanted = stage(wanted, "line-texts")
     # Unlike lines are told apart by their words, which costs far less than an edit distance.
-    words = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
+    split = [F.split(c, " ") for c in ("text_a", "text_b")]
+    words = [F.array_distinct(s) for s in split]
     alike = 2 * F.size(F.array_intersect(*words)) >= F.greatest(*map(F.size, words))
     most = F.floor((1 - similarity) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
+    # Replacing word by word is one way to edit, so its cost is never below the distance.
+    costs = F.zip_with(*split, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b))))
+    replaced = F.when(F.size(split[0]) == F.size(split[1]), F.aggregate(costs, F.lit(0), lambda total, c: total + c))
     return (
         pairs.join(wanted.toDF("a", "text_a"), "a")
         .join(wanted.toDF("b", "text_b"), "b")
-        .where(F.when(alike, F.levenshtein("text_a", "text_b") <= most).otherwise(False))
+        .withColumn("most", most)
+        .where(
+            F.when(~alike, False)
+            .when(replaced <= F.col("most"), True)
+            .otherwise(F.expr("levenshtein(text_a, text_b, most)") >= 0)
+        )
         .select("a", "b")
     )
