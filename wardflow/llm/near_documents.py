@@ -4,8 +4,8 @@ Documents are compared as sets of word shingles. Signatures from one hashing pas
 into bands; documents that agree in a whole band share a bucket. Within a bucket only the
 pairs between one centre and the other members are compared (a star), so a bucket of n
 documents costs n - 1 comparisons. Buckets that are left with several components take new
-centres from outside their largest one, round by round, until a round finds no more
-links. Every link is confirmed on the full shingle sets.
+centres from outside their largest one, round by round, until several rounds in a row
+find no more links. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from wardflow.operators.joins import bounded_broadcast
 BINS = 256
 BAND_ROWS = 5
 BANDS = 40
+BARREN_TURNS = 3
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -56,13 +57,15 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     links = stage(_confirmed(_star_pairs(members), firsts, texts, width, percent), "star-links")
     groups = connected_components(links)
     crowded = members.where("members > 2").select("bucket", "doc_id")
-    turn = 1
-    while True:
+    turn, barren = 1, 0
+    while barren < BARREN_TURNS:
         more = stage(_confirmed(_next_pairs(crowded, groups, turn), firsts, texts, width, percent), "more-links")
-        if more.isEmpty():
-            break
-        groups = connected_components(more.unionByName(groups.toDF("a", "b")))
         turn += 1
+        if more.isEmpty():
+            barren += 1
+        else:
+            barren = 0
+            groups = connected_components(more.unionByName(groups.toDF("a", "b")))
 
     roots = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("root")
