@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
@@ -26,7 +26,8 @@ from wardflow.operators.joins import bounded_broadcast
 BINS = 256
 BAND_ROWS = 5
 BANDS = 40
-BARREN_TURNS = 3
+BITS = [f"bits_{k}" for k in range(BINS // 64)]
+BLOCK = 2000
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -54,18 +55,21 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stage(buckets.join(shared, "bucket"), "buckets")
 
-    links = stage(_confirmed(_star_pairs(members), firsts, texts, width, percent), "star-links")
-    groups = connected_components(links)
+    confirmed = lambda pairs, name: stage(_confirmed(pairs, firsts, texts, width, percent), name)
+    links = confirmed(_star_pairs(members), "star-links")
     crowded = members.where("members > 2").select("bucket", "doc_id")
-    turn, barren = 1, 0
-    while barren < BARREN_TURNS:
-        more = stage(_confirmed(_next_pairs(crowded, groups, turn), firsts, texts, width, percent), "more-links")
+    turn = 0
+    while True:
+        groups = connected_components(links)
+        mixed = stage(_mixed_buckets(crowded, groups), "mixed-buckets")
         turn += 1
+        more = confirmed(_next_pairs(mixed, turn), "more-links")
         if more.isEmpty():
-            barren += 1
-        else:
-            barren = 0
-            groups = connected_components(more.unionByName(groups.toDF("a", "b")))
+            break
+        links = more.unionByName(groups.toDF("a", "b"))
+    last = confirmed(_remaining_pairs(mixed, firsts, percent), "last-links")
+    if not last.isEmpty():
+        groups = connected_components(last.unionByName(groups.toDF("a", "b")))
 
     roots = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("root")
@@ -78,11 +82,13 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
+_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, " + ", ".join(
+    f"{name} long" for name in BITS
+)
 
 
 def _sketch(width: int):
-    """Set size, a 128-bit digest of the set, and the band keys."""
+    """Set size, a 128-bit digest of the set, the band keys and one bit of every bin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
@@ -90,6 +96,7 @@ def _sketch(width: int):
             sizes = np.diff(offsets)
             bins = signatures(hashes, offsets, BINS)
             keys = bands(bins[:, : BANDS * BAND_ROWS], BAND_ROWS)
+            bits = np.packbits((bins & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
@@ -99,8 +106,9 @@ def _sketch(width: int):
                     pa.ListArray.from_arrays(
                         np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel().view(np.int64))
                     ),
+                    *[pa.array(np.ascontiguousarray(column)) for column in bits.T],
                 ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", *BITS],
             )
 
     return run
@@ -136,12 +144,8 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _next_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a new centre with the members of other components, for each mixed bucket.
-
-    The centre is drawn anew for each bucket and ``turn`` among the members outside the
-    bucket's largest component.
-    """
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with each bucket's size and largest one."""
     labelled = stage(
         members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -149,28 +153,71 @@ def _next_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
         "labelled-buckets",
     )
     sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1").select("bucket", F.col("top.component").alias("main"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1")
+    return labelled.join(mixed.select("bucket", "size", F.col("top.component").alias("main")), "bucket")
+
+
+def _next_pairs(mixed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a new centre with the members of other components, for each mixed bucket.
+
+    The centre is drawn anew for each bucket and ``turn`` among the members outside the
+    bucket's largest component.
+    """
     draw = F.struct(F.xxhash64("bucket", "doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
-    centres = labelled.join(largest, "bucket").where("component <> main").groupBy("bucket").agg(F.min(draw).alias("centre"))
+    centres = mixed.where("component <> main").groupBy("bucket").agg(F.min(draw).alias("centre"))
     return (
-        labelled.join(centres, "bucket")
+        mixed.join(centres, "bucket")
         .where(F.col("component") != F.col("centre.component"))
         .select(F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
 
 
+def _remaining_pairs(mixed: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Promising pairs of each member outside its bucket's largest component with all other components.
+
+    Large buckets are dealt in blocks of about ``BLOCK`` members, each met by all members
+    outside the largest component, so that no task gets a whole bucket.
+    """
+    traits = ["n_shingles", *BITS]
+    known = stage(mixed.join(firsts.select("doc_id", *traits), "doc_id"), "mixed-sketches")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    columns = ["doc_id", "component", "main", *traits]
+    side = lambda df, end: df.select("bucket", "block", *[F.col(c).alias(c + end) for c in columns])
+    every = side(known.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")), "_a")
+    minor = side(
+        known.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "_b"
+    )
+    once = (F.col("component_a") == F.col("main_a")) | (F.col("doc_id_a") > F.col("doc_id_b"))
+    return (
+        every.join(minor, ["bucket", "block"])
+        .where((F.col("component_a") != F.col("component_b")) & once & _promising(percent))
+        .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
+        .distinct()
+    )
+
+
+def _promising(percent: int) -> Column:
+    """Whether the sizes and signature bits of sets ``_a`` and ``_b`` allow an overlap of ``percent``.
+
+    Bits agree with the probability (1 + similarity) / 2; five standard deviations less
+    than that are let through.
+    """
+    chance = (1 + percent / 100) / 2
+    fewest = BINS * chance - 5 * (BINS * chance * (1 - chance)) ** 0.5
+    unlike = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in BITS)
+    return (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")) & (
+        unlike <= BINS - fewest
+    )
+
+
 def _confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by ``percent`` or more."""
-    sizes = firsts.select("doc_id", "n_shingles")
-    sized = (
-        pairs.join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .select("a", "b")
-    )
+    traits = firsts.select("doc_id", "n_shingles", *BITS)
+    side = lambda end: traits.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in traits.columns[1:]])
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_promising(percent)).select("a", "b")
     sized = stage(sized, "pairs")
     needed = stage(sized.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     sets = stage(
