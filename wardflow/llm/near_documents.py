@@ -56,20 +56,13 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     members = stage(buckets.join(shared, "bucket"), "buckets")
 
     confirmed = lambda pairs, name: stage(_confirmed(pairs, firsts, texts, width, percent), name)
-    links = confirmed(_star_pairs(members), "star-links")
     crowded = members.where("members > 2").select("bucket", "doc_id")
-    turn = 0
-    while True:
-        groups = connected_components(links)
+    groups = connected_components(confirmed(_star_pairs(members), "star-links"))
+    for outside in (_drawn_pairs, lambda mixed: _remaining_pairs(mixed, firsts, percent)):
         mixed = stage(_mixed_buckets(crowded, groups), "mixed-buckets")
-        turn += 1
-        more = confirmed(_next_pairs(mixed, turn), "more-links")
-        if more.isEmpty():
-            break
-        links = more.unionByName(groups.toDF("a", "b"))
-    last = confirmed(_remaining_pairs(mixed, firsts, percent), "last-links")
-    if not last.isEmpty():
-        groups = connected_components(last.unionByName(groups.toDF("a", "b")))
+        links = confirmed(outside(mixed), "more-links")
+        if not links.isEmpty():
+            groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
     roots = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("root")
@@ -159,17 +152,13 @@ def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("bucket", "size", F.col("top.component").alias("main")), "bucket")
 
 
-def _next_pairs(mixed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a new centre with the members of other components, for each mixed bucket.
-
-    The centre is drawn anew for each bucket and ``turn`` among the members outside the
-    bucket's largest component.
-    """
-    draw = F.struct(F.xxhash64("bucket", "doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
-    centres = mixed.where("component <> main").groupBy("bucket").agg(F.min(draw).alias("centre"))
+def _drawn_pairs(mixed: DataFrame) -> DataFrame:
+    """Pairs of a random member of each bucket's largest component with all members outside it."""
+    draw = F.struct(F.xxhash64("bucket", "doc_id").alias("draw"), "doc_id")
+    centres = mixed.where("component = main").groupBy("bucket").agg(F.min(draw).alias("centre"))
     return (
-        mixed.join(centres, "bucket")
-        .where(F.col("component") != F.col("centre.component"))
+        mixed.where("component <> main")
+        .join(centres, "bucket")
         .select(F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
