@@ -15,6 +15,7 @@ to one row per admission before anything is joined to the note text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -98,9 +99,14 @@ def cohort_sides(wh: Warehouse, note_rows: DataFrame | None = None) -> CohortSid
     )
 
 
-def join_sides(sides: CohortSides, extra: tuple[str, ...] = ()) -> DataFrame:
+def join_sides(
+    sides: CohortSides, extra: tuple[str, ...] = (), columns: Sequence[str] = RAW_COHORT_COLUMNS
+) -> DataFrame:
     """Join the sides into the 18 raw cohort columns (plus ``extra`` note-side columns).
 
+    The lab and diagnosis sides have one row per admission and cannot change the cohort's
+    rows, so a side that provides none of ``columns`` is left out together with its columns.
+
     Every join is keyed by ``hadm_id`` alone, so all three reuse one partitioning of the
     note side and the note text is shuffled at most once. The demographics side must
     also agree on ``subject_id``; that is a residual condition of the same join, written
@@ -112,24 +118,33 @@ def join_sides(sides: CohortSides, extra: tuple[str, ...] = ()) -> DataFrame:
     same_stay = (notes["hadm_id"] == demo["_demo_hadm_id"]) & (
         notes["subject_id"].bitwiseXOR(demo["_demo_subject_id"]) == F.lit(0)
     )
-    joined = (
-        notes.join(demo, same_stay, "inner")
-        .drop("_demo_hadm_id", "_demo_subject_id")
-        .join(sides.labs, "hadm_id", "left")
-        .join(sides.diagnoses, "hadm_id", "left")
-    )
-    return co.drop_sensitive(joined, SENSITIVE_COLUMNS).select(*RAW_COHORT_COLUMNS, *extra)
-
-
-def assemble_cohort(wh: Warehouse, limit: int | None = None, note_rows: DataFrame | None = None) -> DataFrame:
+    joined = notes.join(demo, same_stay, "inner").drop("_demo_hadm_id", "_demo_subject_id")
+    left_out: set[str] = set()
+    for side in (sides.labs, sides.diagnoses):
+        provided = set(side.columns) - {"hadm_id"}
+        if provided & set(columns):
+            joined = joined.join(side, "hadm_id", "left")
+        else:
+            left_out |= provided
+    kept = [c for c in RAW_COHORT_COLUMNS if c not in left_out]
+    return co.drop_sensitive(joined, SENSITIVE_COLUMNS).select(*kept, *extra)
+
+
+def assemble_cohort(
+    wh: Warehouse,
+    limit: int | None = None,
+    note_rows: DataFrame | None = None,
+    columns: Sequence[str] = RAW_COHORT_COLUMNS,
+) -> DataFrame:
     """The raw cohort as a lazy DataFrame (no checks, nothing written).
 
     ``limit`` keeps the admissions with the smallest ids, as a fixed, non-random cohort.
+    Lab results and diagnoses are only read if ``columns`` names a column made from them.
     """
     sides = cohort_sides(wh, note_rows)
     if limit is not None:
         sides.notes = co.limit_cohort(sides.notes, limit)
-    return join_sides(sides)
+    return join_sides(sides, columns=columns)
 
 
 @dataclass

@@ -107,11 +107,13 @@ def fill_language(df: DataFrame, value: str = "UNKNOWN") -> DataFrame:
     return fill_missing(df, {"language": value})
 
 
-def clean_rows(raw: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The cleaned cohort as a lazy DataFrame."""
+def clean_rows(raw: DataFrame, min_chars: int = MIN_CHARS, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:
+    """The cleaned cohort, or some of its ``columns``, as a lazy DataFrame."""
     kept = filter_short_text(normalize_cohort_text(raw), min_chars)
+    if "cleaned_text" not in columns:
+        kept = kept.drop("cleaned_text")
     kept = dedupe_first(kept, "hadm_id", ["subject_id"])
-    return fill_language(coerce_numeric(conform_schema(kept)))
+    return fill_language(coerce_numeric(conform_schema(kept, columns)))
 
 
 def cleaning_funnel(raw: DataFrame, min_chars: int = MIN_CHARS, key: str = "hadm_id") -> DataFrame:

@@ -8,6 +8,8 @@ and return what they wrote, re-read from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,16 +248,12 @@ def lab_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and quarantined lab rows with reasons; both written as separate tables."""
+    """Clean and quarantined lab rows with reasons, written once with a folder for each kind."""
     wh = _wh(spark, data_dir)
     out = scratch_dir(spark, "lab_value_quarantine")
     rows = quarantine_rows(wh.table("labevents"), wh.table("d_labitems"))
-    rows = materialize(rows, f"{out}/all")
-    rows.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode("overwrite").parquet(f"{out}/clean")
-    rows.where(F.col("quarantined")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean_rows = spark.read.parquet(f"{out}/clean").select("row_id", F.lit("").alias("reasons"), F.lit(False).alias("quarantined"), "repeats")
-    bad_rows = spark.read.parquet(f"{out}/quarantine").select("row_id", "reasons", "quarantined", "repeats")
-    return clean_rows.unionByName(bad_rows)
+    rows.write.partitionBy("quarantined").parquet(f"{out}/labs")
+    return spark.read.schema(rows.schema).parquet(f"{out}/labs").select("row_id", "reasons", "quarantined", "repeats")
 
 
 # --- demographics ----------------------------------------------------------------------
@@ -382,9 +380,9 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning --------------------------------------------------------------------------
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned cohort, computed once and read back, for queries that scan it many times."""
-    rows = clean.clean_rows(acquire.assemble_cohort(_wh(spark, data_dir)))
+def _cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] = clean.CLEANED_COLUMNS) -> DataFrame:
+    """Columns of the cleaned cohort, computed once and read back, for queries that scan them many times."""
+    rows = clean.clean_rows(acquire.assemble_cohort(_wh(spark, data_dir), columns=columns), columns=columns)
     return materialize(rows, scratch_dir(spark, "cleaned") + "/cleaned_cohort")
 
 
@@ -408,19 +406,20 @@ def cleaned_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of each categorical column of the cleaned cohort, most frequent first."""
     cols = ["gender", "ethnicity", "insurance", "language", "marital_status", "admission_type"]
-    return profile.value_counts(_cleaned(spark, data_dir), cols)
+    return profile.value_counts(_cleaned(spark, data_dir, cols), cols)
 
 
 def abnormal_lab_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each cleaned admission's lab results flagged abnormal, in [0, 1]."""
-    return _cleaned(spark, data_dir).select("hadm_id", abnormal_ratio("abnormal_lab_count", "total_labs").alias("abnormal_lab_ratio"))
+    cleaned = _cleaned(spark, data_dir, ["hadm_id", "abnormal_lab_count", "total_labs"])
+    return cleaned.select("hadm_id", abnormal_ratio("abnormal_lab_count", "total_labs").alias("abnormal_lab_ratio"))
 
 
 # --- encoding and features -------------------------------------------------------------
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted one-hot vocabulary of the five demographic columns."""
-    return fit_vocabulary(_cleaned(spark, data_dir))
+    return fit_vocabulary(_cleaned(spark, data_dir, [s.column for s in DEMOGRAPHIC_ONE_HOT]))
 
 
 def _vocabulary(cleaned: DataFrame) -> Vocabulary:
@@ -429,7 +428,7 @@ def _vocabulary(cleaned: DataFrame) -> Vocabulary:
 
 def one_hot_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicators of each cleaned admission over the fitted vocabulary."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _cleaned(spark, data_dir, ["hadm_id", *[s.column for s in DEMOGRAPHIC_ONE_HOT]])
     return cleaned.select("hadm_id", _vocabulary(cleaned).indicator_map().alias("indicators"))
 
 
@@ -535,35 +534,39 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- bias ------------------------------------------------------------------------------
 
+AGE_AND_LABS = ("age_at_admission", "abnormal_lab_count")
+
+
 def note_length_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of cleaned note length by gender."""
-    return bias.group_box_stats(_cleaned(spark, data_dir), "gender", "text_chars")
+    return bias.group_box_stats(_cleaned(spark, data_dir, ["gender", "text_chars"]), "gender", "text_chars")
 
 
 def top_ethnicity_rows(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Cleaned admissions whose ethnicity is among the ``k`` most frequent, with its rank."""
-    rows = bias.top_group_rows(_cleaned(spark, data_dir), "ethnicity", k, "eth_rank")
+    rows = bias.top_group_rows(_cleaned(spark, data_dir, ["hadm_id", "ethnicity", "text_chars"]), "ethnicity", k, "eth_rank")
     return rows.select("hadm_id", "ethnicity", "eth_rank", "text_chars")
 
 
 def note_length_by_top_ethnicity(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Box statistics of cleaned note length for the ``k`` largest ethnic groups."""
-    return bias.top_group_box_stats(_cleaned(spark, data_dir), "ethnicity", "text_chars", k, "eth_rank")
+    cleaned = _cleaned(spark, data_dir, ["ethnicity", "text_chars"])
+    return bias.top_group_box_stats(cleaned, "ethnicity", "text_chars", k, "eth_rank")
 
 
 def abnormal_labs_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of abnormal lab count on age, with standard errors."""
-    return bias.linear_trend(_cleaned(spark, data_dir), "age_at_admission", "abnormal_lab_count")
+    return bias.linear_trend(_cleaned(spark, data_dir, AGE_AND_LABS), *AGE_AND_LABS)
 
 
 def age_abnormal_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned admissions at each (age, abnormal lab count) point."""
-    return bias.scatter_density(_cleaned(spark, data_dir), "age_at_admission", "abnormal_lab_count")
+    return bias.scatter_density(_cleaned(spark, data_dir, AGE_AND_LABS), *AGE_AND_LABS)
 
 
 def bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bias tables over the cleaned cohort as one long table."""
-    return model.bias_report(_cleaned(spark, data_dir))
+    return model.bias_report(_cleaned(spark, data_dir, ["gender", "ethnicity", "text_chars", *AGE_AND_LABS]))
 
 
 # --- split and pack ----------------------------------------------------------------------
