@@ -70,6 +70,12 @@ def test_lines_keep_one_of_each_group(spark):
     assert got[3] == (None, 0) and got[4] == ("", 0) and got[5] == ("short line", 0)
 
 
+def test_long_lines_meet_whatever_their_number_of_words(spark):
+    lines = [_text(1000 * n + s, n) for n in (127, 191, 255) for s in range(10)]
+    got = drop_repeated_lines(_docs(spark, [*lines, *[f"{line} added" for line in lines]])).collect()
+    assert sum(r["n_dropped"] for r in got) >= 0.8 * len(lines)
+
+
 def test_mix_meets_reshared_targets(spark):
     texts = [_text(i, 40 + i) for i in range(90)] + [None, ""]
     names = ["b", "a", None]

@@ -25,7 +25,7 @@ from wardflow.operators.joins import bounded_broadcast
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 MOST_BITS = 8
 KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
-_LANES = 0x0101010101010101
+_LANES = 0x0000000100000001
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
@@ -84,9 +84,8 @@ def _normal(line: Column) -> Column:
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """Place, 128-bit hash, length and SimHash of every line with enough words.
 
-    Each of 8 sums counts eight bits of the word hashes, one in each byte of a long. A line
-    of 128 words or more is sketched by its distinct words: the first and an even share of
-    the others, drawn by their hashes, about 64 in all, so that no count outgrows its byte.
+    Each of 32 sums counts two bits of the word hashes, one in each half of a long, so that
+    no line has too many words for it.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
         "doc_id", "at", _normal(F.col("raw")).alias("line")
@@ -99,27 +98,20 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
         F.length("line").alias("letters"),
         F.split("line", " ").alias("words"),
     )
-    size = F.size("words")
-    counted = F.when(size >= 128, F.array_distinct("words")).when(size >= min_words, F.col("words"))
+    counted = F.when(F.size("words") >= min_words, F.col("words"))
     # The outer form keeps Spark from normalising each line again to filter before it.
     hashed = (
-        words.select(*KEY, counted.alias("words"))
-        .select(
-            *KEY,
-            F.when(size >= 128, F.floor(size / 64)).otherwise(1).alias("share"),
-            F.posexplode_outer("words").alias("place", "word"),
-        )
+        words.select(*KEY, F.explode_outer(counted).alias("word"))
         .where("word is not null")
-        .select(*KEY, "share", "place", F.xxhash64("word").alias("word"))
-        .where("share = 1 or place = 0 or pmod(word, share) = 0")
+        .select(*KEY, F.xxhash64("word").alias("word"))
     )
     sums = hashed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.try_sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(8)],
+        *[F.try_sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(32)],
     )
     bits = []
     for at in range(64):
-        count = F.shiftrightunsigned(f"s{at % 8}", at - at % 8).bitwiseAND(F.lit(0xFF))
+        count = F.shiftrightunsigned(f"s{at % 32}", at - at % 32).bitwiseAND(F.lit(0xFFFFFFFF))
         bits.append(F.when(count * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)))
     simhash = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")
     return sums.select(*KEY, simhash.alias("simhash"))
