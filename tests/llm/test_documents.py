@@ -70,6 +70,21 @@ def test_lines_keep_one_of_each_group(spark):
     assert got[3] == (None, 0) and got[4] == ("", 0) and got[5] == ("short line", 0)
 
 
+def _misspelt(text: str, n: int, seed: int) -> str:
+    words = text.split()
+    for at in np.random.default_rng(seed).choice(len(words), n, replace=False):
+        words[at] = words[at][:-1] + "z"
+    return " ".join(words)
+
+
+def test_lines_of_any_length_meet_their_near_copies(spark):
+    lines = [(_text(1000 * n + s, n), n) for n in (5, 6, 8, 12, 20, 50, 200) for s in range(20)]
+    copies = [_misspelt(line, max(1, n // 6), s) for s, (line, n) in enumerate(lines)]
+    got = drop_repeated_lines(_docs(spark, [*[line for line, _ in lines], *copies])).collect()
+    assert all(r["n_dropped"] == 0 for r in got if r["doc_id"] < len(lines))
+    assert sum(r["n_dropped"] for r in got) >= 0.98 * len(lines)
+
+
 def test_long_lines_meet_whatever_their_number_of_words(spark):
     lines = [_text(1000 * n + s, n) for n in (127, 191, 255) for s in range(10)]
     got = drop_repeated_lines(_docs(spark, [*lines, *[f"{line} added" for line in lines]])).collect()

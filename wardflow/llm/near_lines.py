@@ -1,19 +1,17 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Lines are normalised and collapsed to distinct ones. Each distinct line gets a 64-bit
-SimHash: every bit is the majority over its words' hashes, so similar lines differ in few
-bits. The fingerprint is cut into five blocks; lines that agree in any two blocks share a
-bucket, which by the pigeonhole principle holds for all lines up to three bits apart and
-for many further apart. Buckets are further split by the lines' length to a power of two.
-Each member is compared with its bucket's first and last line only, so that the pairs
-never outgrow the lines; with ten buckets a line, similar lines still meet. Edit similarity
-confirms each pair.
+Lines are normalised and collapsed to distinct ones. Each line gets two fingerprints. Its
+samples are groups of three neighbouring words, in short lines of two words as well, drawn
+by their hashes so that lines with many groups in common draw the same ones; lines that
+share a sample share a bucket. Its 64-bit SimHash has in every bit the majority over its
+words' hashes; pairs of a bucket that differ in too many bits are left out. Each member is
+compared with its bucket's first and last line only, so that the pairs never outgrow the
+lines. Edit similarity confirms each pair.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +20,15 @@ from wardflow.llm.components import connected_components
 from wardflow.llm.stage import stage
 from wardflow.operators.joins import bounded_broadcast
 
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-MOST_BITS = 8
+DRAWS = 16
+# Letters up to which a line is also sampled by groups of two words.
+SHORT = 70
+# Unlike lines differ in 32 bits on average, lines of five words with one changed in 13.
+MOST_BITS = 26
+SAMPLES = [f"{kind}_{k}" for kind in ("three", "two") for k in range(DRAWS)]
 KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
 _LANES = 0x0000000100000001
+_STEP = 0x9E3779B97F4A7C15
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
@@ -46,7 +49,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     lines = stage(_fingerprints(texts, min_words), "lines")
     distinct = stage(
         lines.groupBy("hash_a", "hash_b", "letters")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.min("simhash").alias("simhash"))
+        .agg(F.min(F.struct("doc_id", "at")).alias("first"), *[F.min(c).alias(c) for c in ("simhash", *SAMPLES)])
         .withColumn("line", F.monotonically_increasing_id()),
         "distinct-lines",
     )
@@ -82,12 +85,14 @@ def _normal(line: Column) -> Column:
 
 
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
-    """Place, 128-bit hash, length and SimHash of every line with enough words.
+    """Place, 128-bit hash, length, SimHash and samples of every line with enough words.
 
     Each of 32 sums counts two bits of the word hashes, one in each half of a long, so that
-    no line has too many words for it.
+    no line has too many words for it. A sample is the word group whose hash is nearest, by
+    exclusive or, to one of ``DRAWS`` fixed numbers.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
+    # Dealt by document, the words of a line stay in one task and are summed up there.
+    lines = texts.repartition("doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
         "doc_id", "at", _normal(F.col("raw")).alias("line")
     )
     words = lines.select(
@@ -98,23 +103,52 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
         F.length("line").alias("letters"),
         F.split("line", " ").alias("words"),
     )
-    counted = F.when(F.size("words") >= min_words, F.col("words"))
+    counted = F.when(F.size("words") >= min_words, F.transform("words", lambda word: F.xxhash64(word)))
     # The outer form keeps Spark from normalising each line again to filter before it.
     hashed = (
-        words.select(*KEY, F.explode_outer(counted).alias("word"))
-        .where("word is not null")
-        .select(*KEY, F.xxhash64("word").alias("word"))
-    )
+        words.select(*KEY, counted.alias("words"))
+        .select(*KEY, F.explode_outer(_word_groups("words")).alias("group"))
+        .where("group is not null")
+        .select(*KEY, "group.*")
+    )
+    draws = []
+    for name in SAMPLES:
+        kind, k = name.split("_")
+        point = F.lit(_signed((int(k) + 1) * _STEP % (1 << 64)))
+        nearest = F.min(F.least(*[F.col(f"{kind}_{end}").bitwiseXOR(point) for end in ("a", "b")]))
+        draws.append(nearest.bitwiseXOR(point).alias(name))
     sums = hashed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.try_sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(32)],
+        *draws,
     )
     bits = []
     for at in range(64):
         count = F.shiftrightunsigned(f"s{at % 32}", at - at % 32).bitwiseAND(F.lit(0xFFFFFFFF))
         bits.append(F.when(count * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)))
     simhash = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")
-    return sums.select(*KEY, simhash.alias("simhash"))
+    samples = [F.when(F.lit(c.startswith("three")) | (F.col("letters") <= SHORT), F.col(c)).alias(c) for c in SAMPLES]
+    return sums.select(*KEY, simhash.alias("simhash"), *samples)
+
+
+def _word_groups(words: str) -> Column:
+    """For every word its hash and those of the groups of two and three words it begins.
+
+    Each kind has a second form that skips a word, so that a changed word leaves more groups
+    whole. The last words go on with the first ones: every word is in equally many groups.
+    """
+
+    def groups(word: Column, at: Column) -> Column:
+        one, two, three = (F.get(words, (at + k) % F.size(words)) for k in (1, 2, 3))
+        return F.struct(
+            word.alias("word"),
+            F.xxhash64(word, one).alias("two_a"),
+            F.xxhash64(word, two).alias("two_b"),
+            F.xxhash64(word, one, two).alias("three_a"),
+            F.xxhash64(word, one, three).alias("three_b"),
+        )
+
+    return F.transform(words, groups)
 
 
 def _signed(value: int) -> int:
@@ -123,22 +157,19 @@ def _signed(value: int) -> int:
 
 def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct lines whose edit similarity is high enough."""
-    part = lambda block: F.shiftrightunsigned("simhash", block[0]).bitwiseAND(F.lit((1 << block[1]) - 1))
-    # A line enters the class of its own length and that of the shortest line it may match.
-    classes = F.array_distinct(F.array(*[F.floor(F.log2(F.col("letters") * x)) for x in (1.0, similarity)]))
-    keys = F.array(*[F.xxhash64(F.lit(k), "class", part(x), part(y)) for k, (x, y) in enumerate(combinations(BLOCKS, 2))])
-    entries = distinct.select("line", "simhash", "letters", F.explode(classes).alias("class")).select(
-        "line", "simhash", "letters", F.explode(keys).alias("bucket")
-    )
+    samples = F.array_distinct(F.array_compact(F.array(*SAMPLES)))
+    # Both uses of the entries read one shuffle.
+    entries = distinct.select("line", F.explode(samples).alias("bucket")).repartition("bucket")
     ends = entries.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+    members = stage(entries.join(ends, "bucket"), "line-buckets")
     near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("centre_hash"))) <= MOST_BITS) & (
         F.least("letters", "centre_letters") >= similarity * F.greatest("letters", "centre_letters")
     )
     met = (
-        entries.join(ends, "bucket")
-        .select("line", "simhash", "letters", F.explode(F.array("first", "last")).alias("centre"))
+        members.select("line", F.explode(F.array("first", "last")).alias("centre"))
         .where("line <> centre")
         .distinct()
+        .join(distinct.select("line", "simhash", "letters"), "line")
     )
     centres = distinct.select(
         F.col("line").alias("centre"), F.col("simhash").alias("centre_hash"), F.col("letters").alias("centre_letters")
