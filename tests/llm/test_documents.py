@@ -85,6 +85,14 @@ def test_lines_of_any_length_meet_their_near_copies(spark):
     assert sum(r["n_dropped"] for r in got) >= 0.98 * len(lines)
 
 
+def test_similar_lines_meet_among_unlike_ones_with_the_same_phrase(spark):
+    own = [_text(s, 12) for s in range(40)]
+    lines = [f"{_text(99, 20)} {words}" for words in own]
+    copies = [f"{_text(99, 20)} {' '.join(w[:-1] + 'z' for w in words.split())}" for words in own]
+    got = drop_repeated_lines(_docs(spark, [*lines, *copies])).collect()
+    assert sorted(r["doc_id"] for r in got if r["n_dropped"]) == [40 + s for s in range(40)]
+
+
 def test_long_lines_meet_whatever_their_number_of_words(spark):
     lines = [_text(1000 * n + s, n) for n in (127, 191, 255) for s in range(10)]
     got = drop_repeated_lines(_docs(spark, [*lines, *[f"{line} added" for line in lines]])).collect()

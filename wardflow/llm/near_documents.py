@@ -59,7 +59,7 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     crowded = members.where("members > 2").select("bucket", "doc_id")
     groups = connected_components(confirmed(_star_pairs(members), "star-links"))
     for outside in (_drawn_pairs, lambda mixed: _remaining_pairs(mixed, firsts, percent)):
-        mixed = stage(_mixed_buckets(crowded, groups), "mixed-buckets")
+        mixed = stage(mixed_buckets(crowded, groups), "mixed-buckets")
         links = confirmed(outside(mixed), "more-links")
         if not links.isEmpty():
             groups = connected_components(links.unionByName(groups.toDF("a", "b")))
@@ -137,7 +137,7 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components, with each bucket's size and largest one."""
     labelled = stage(
         members.join(groups, F.col("doc_id") == F.col("node"), "left").select(

@@ -5,8 +5,9 @@ samples are groups of three neighbouring words, in short lines of two words as w
 by their hashes so that lines with many groups in common draw the same ones; lines that
 share a sample share a bucket. Its 64-bit SimHash has in every bit the majority over its
 words' hashes; pairs of a bucket that differ in too many bits are left out. Each member is
-compared with its bucket's first and last line only, so that the pairs never outgrow the
-lines. Edit similarity confirms each pair.
+first compared with its bucket's first and last line, which joins large groups of copies at
+little cost. Members that are still in different groups are then compared with each other.
+Edit similarity confirms each pair.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
+from wardflow.llm.near_documents import mixed_buckets
 from wardflow.llm.stage import stage
 from wardflow.operators.joins import bounded_broadcast
 
@@ -26,6 +28,7 @@ SHORT = 70
 # Unlike lines differ in 32 bits on average, lines of five words with one changed in 13.
 MOST_BITS = 26
 SAMPLES = [f"{kind}_{k}" for kind in ("three", "two") for k in range(DRAWS)]
+BLOCK = 2000
 KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
 _LANES = 0x0000000100000001
 _STEP = 0x9E3779B97F4A7C15
@@ -53,7 +56,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
         .withColumn("line", F.monotonically_increasing_id()),
         "distinct-lines",
     )
-    groups = connected_components(_similar(texts, distinct, similarity))
+    groups = _groups(texts, distinct, similarity)
     grouped = distinct.join(groups, F.col("line") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "line")
     )
@@ -155,30 +158,61 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of distinct lines whose edit similarity is high enough."""
+def _groups(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """Smallest line that each distinct line is connected to by similar pairs, where not itself."""
     samples = F.array_distinct(F.array_compact(F.array(*SAMPLES)))
     # Both uses of the entries read one shuffle.
     entries = distinct.select("line", F.explode(samples).alias("bucket")).repartition("bucket")
-    ends = entries.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+    ends = entries.groupBy("bucket").agg(
+        F.min("line").alias("first"), F.max("line").alias("last"), F.count(F.lit(1)).alias("members")
+    ).where("members > 1")
     members = stage(entries.join(ends, "bucket"), "line-buckets")
-    near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("centre_hash"))) <= MOST_BITS) & (
-        F.least("letters", "centre_letters") >= similarity * F.greatest("letters", "centre_letters")
-    )
-    met = (
-        members.select("line", F.explode(F.array("first", "last")).alias("centre"))
-        .where("line <> centre")
+    met = members.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
+    traits = distinct.select("line", "simhash", "letters")
+    side = lambda end: traits.select(*[F.col(c).alias(f"{c}_{end}") for c in traits.columns])
+    pairs = (
+        met.select(F.greatest("a", "b").alias("line_a"), F.least("a", "b").alias("line_b"))
         .distinct()
-        .join(distinct.select("line", "simhash", "letters"), "line")
+        .join(side("a"), "line_a")
+        .join(side("b"), "line_b")
+        .where(_promising(similarity))
+        .select(F.col("line_a").alias("a"), F.col("line_b").alias("b"))
     )
-    centres = distinct.select(
-        F.col("line").alias("centre"), F.col("simhash").alias("centre_hash"), F.col("letters").alias("centre_letters")
+    groups = connected_components(_confirmed(texts, distinct, stage(pairs, "line-pairs"), similarity))
+
+    crowded = members.where("members > 2").select("bucket", F.col("line").alias("doc_id"))
+    mixed = stage(mixed_buckets(crowded, groups), "mixed-line-buckets")
+    pairs = stage(_remaining_pairs(mixed.withColumnRenamed("doc_id", "line"), traits, similarity), "more-line-pairs")
+    links = stage(_confirmed(texts, distinct, pairs, similarity), "more-line-links")
+    return groups if links.isEmpty() else connected_components(links.unionByName(groups.toDF("a", "b")))
+
+
+def _promising(similarity: float) -> Column:
+    """Whether the lengths and SimHashes of lines ``_a`` and ``_b`` allow them to be similar."""
+    return (F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= MOST_BITS) & (
+        F.least("letters_a", "letters_b") >= similarity * F.greatest("letters_a", "letters_b")
     )
-    pairs = met.join(centres, "centre").where(near).select(
-        F.greatest("line", "centre").alias("a"), F.least("line", "centre").alias("b")
+
+
+def _remaining_pairs(mixed: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
+    """Promising pairs of each line outside its bucket's largest group with all other groups.
+
+    Large buckets are dealt in blocks of about ``BLOCK`` lines, each met by all lines outside
+    the largest group, so that no task gets a whole bucket.
+    """
+    known = stage(mixed.join(traits, "line"), "mixed-lines")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    columns = ["line", "component", "main", "simhash", "letters"]
+    side = lambda df, end: df.select("bucket", "block", *[F.col(c).alias(f"{c}_{end}") for c in columns])
+    every = side(known.withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int")), "a")
+    minor = side(known.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "b")
+    once = (F.col("component_a") == F.col("main_a")) | (F.col("line_a") > F.col("line_b"))
+    return (
+        every.join(minor, ["bucket", "block"])
+        .where((F.col("component_a") != F.col("component_b")) & once & _promising(similarity))
+        .select(F.greatest("line_a", "line_b").alias("a"), F.least("line_a", "line_b").alias("b"))
+        .distinct()
     )
-    pairs = stage(pairs.distinct(), "line-pairs")
-    return _confirmed(texts, distinct, pairs, similarity)
 
 
 def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
