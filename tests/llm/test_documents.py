@@ -61,6 +61,13 @@ def test_near_documents_equal_brute_force(spark):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_very_short_near_documents_are_linked(spark):
+    texts = [_text(s, 8) for s in range(200)]
+    shorter = [text.rsplit(" ", 1)[0] for text in texts]
+    got = near_duplicate_documents(_docs(spark, [*texts, *shorter])).collect()
+    assert all(r["component_id"] == r["doc_id"] % 200 for r in got)
+
+
 def test_lines_keep_one_of_each_group(spark):
     long = _text(1, 60)
     near = long.replace(long.split()[30], "changed", 1)

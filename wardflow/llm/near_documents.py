@@ -28,6 +28,7 @@ BAND_ROWS = 5
 BANDS = 40
 BITS = [f"bits_{k}" for k in range(BINS // 64)]
 BLOCK = 2000
+FEWEST_FOR_BITS = 64
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -192,13 +193,14 @@ def _promising(percent: int) -> Column:
     """Whether the sizes and signature bits of sets ``_a`` and ``_b`` allow an overlap of ``percent``.
 
     Bits agree with the probability (1 + similarity) / 2; five standard deviations less
-    than that are let through.
+    than that are let through. The bits of a small set come from few hashes and vary far
+    more, so sets of fewer than ``FEWEST_FOR_BITS`` shingles are judged by size only.
     """
     chance = (1 + percent / 100) / 2
     fewest = BINS * chance - 5 * (BINS * chance * (1 - chance)) ** 0.5
     unlike = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in BITS)
     return (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")) & (
-        unlike <= BINS - fewest
+        (F.least("n_shingles_a", "n_shingles_b") < FEWEST_FOR_BITS) | (unlike <= BINS - fewest)
     )
 
 
