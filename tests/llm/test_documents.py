@@ -100,6 +100,14 @@ def test_similar_lines_meet_among_unlike_ones_with_the_same_phrase(spark):
     assert sorted(r["doc_id"] for r in got if r["n_dropped"]) == [40 + s for s in range(40)]
 
 
+def test_lines_without_spaces_are_compared_by_letters(spark):
+    letters = [chr(0x4E00 + at) for at in np.random.default_rng(4).integers(0, 3000, 60)]
+    line = "".join(letters[:30]) + "，" + "".join(letters[30:]) + "。"
+    near = line.replace(letters[12], "改", 1)
+    got = drop_repeated_lines(_docs(spark, [line, line, near, "你好，世界", "你好，世界"])).collect()
+    assert sorted((r["doc_id"], r["n_dropped"]) for r in got) == [(0, 0), (1, 1), (2, 1), (3, 0), (4, 0)]
+
+
 def test_long_lines_meet_whatever_their_number_of_words(spark):
     lines = [_text(1000 * n + s, n) for n in (127, 191, 255) for s in range(10)]
     got = drop_repeated_lines(_docs(spark, [*lines, *[f"{line} added" for line in lines]])).collect()

@@ -29,6 +29,8 @@ SHORT = 70
 MOST_BITS = 26
 SAMPLES = [f"{kind}_{k}" for kind in ("three", "two") for k in range(DRAWS)]
 BLOCK = 2000
+# A letter of a script that is written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
 _LANES = 0x0000000100000001
 _STEP = 0x9E3779B97F4A7C15
@@ -43,7 +45,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     distance is at most 1 - ``similarity`` of the longer one's length and they share half
     of their distinct words; groups are connected by such pairs. The occurrence with the smallest ``doc_id``, then the first in
     the text, stays. Lines of fewer than ``min_words`` words, blank ones included, always
-    stay.
+    stay. In scripts without spaces, such as Chinese, every letter is compared as a word,
+    and lines with twice ``min_words`` of them take part.
 
     Returns ``doc_id``, ``text`` without the dropped lines (null stays null), ``n_lines``
     (before) and ``n_dropped``.
@@ -87,6 +90,13 @@ def _normal(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
 
+def _words(line: Column) -> Column:
+    cuts = f" |(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
+    # Plain ASCII, the only text with as many bytes as letters, needs no search.
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
+    return F.when(unspaced, F.split(line, cuts)).otherwise(F.split(line, " "))
+
+
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """Place, 128-bit hash, length, SimHash and samples of every line with enough words.
 
@@ -104,9 +114,11 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
         F.xxhash64("line").alias("hash_a"),
         F.xxhash64(F.lit(1), "line").alias("hash_b"),
         F.length("line").alias("letters"),
-        F.split("line", " ").alias("words"),
+        F.size(F.split("line", " ")).alias("spaced"),
+        _words(F.col("line")).alias("words"),
     )
-    counted = F.when(F.size("words") >= min_words, F.transform("words", lambda word: F.xxhash64(word)))
+    enough = (F.col("spaced") >= min_words) | (F.size("words") >= 2 * min_words)
+    counted = F.when(enough, F.transform("words", lambda word: F.xxhash64(word)))
     # The outer form keeps Spark from normalising each line again to filter before it.
     hashed = (
         words.select(*KEY, counted.alias("words"))
@@ -228,7 +240,7 @@ def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similari
     wanted = stage(wanted, "line-texts")
     # Unlike lines are told apart by their words, which costs far less than an edit distance.
     split = [F.split(c, " ") for c in ("text_a", "text_b")]
-    words = [F.array_distinct(s) for s in split]
+    words = [F.array_distinct(_words(F.col(c))) for c in ("text_a", "text_b")]
     alike = 2 * F.size(F.array_intersect(*words)) >= F.greatest(*map(F.size, words))
     most = F.floor((1 - similarity) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
     # Replacing word by word is one way to edit, so its cost is never below the distance.
