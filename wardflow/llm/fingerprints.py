@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType
 
-from wardflow.llm.hashing import capitals, mix64, text_bytes
+from wardflow.llm.hashing import capitals, mix64, portions, text_bytes
 
 SPAN = 8
 ONE_IN = 32
@@ -100,18 +100,10 @@ def _decoded(text: str) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
-def _portions(texts: pa.Array) -> list[pa.Array]:
-    """Slices of about ``PORTION`` bytes or one longer text, to bound the arrays made from them."""
-    sizes = np.diff(text_bytes(texts)[1])
-    part = np.cumsum(sizes) // PORTION
-    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(texts)]
-    return [texts.slice(b, e - b) for b, e in zip(cuts[:-1], cuts[1:]) if e > b]
-
-
 @arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(
-        [_encoded(retained(h)) for part in _portions(texts) for h in shingle_hashes(part)], pa.string()
+        [_encoded(retained(h)) for p in portions(texts, PORTION) for h in shingle_hashes(texts[p])], pa.string()
     )
 
 

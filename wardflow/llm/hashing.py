@@ -64,6 +64,17 @@ def capitals(raw: np.ndarray) -> np.ndarray:
     return (raw - np.uint8(65)) < 26
 
 
+def portions(texts: pa.Array, most: int) -> list[slice]:
+    """Cut texts into runs of at most ``most`` bytes, or of one longer text, to bound arrays made from them."""
+    ends = text_bytes(texts)[1][1:]
+    cuts, at = [], 0
+    while at < len(ends):
+        begin = at
+        at = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        cuts.append(slice(begin, at))
+    return cuts
+
+
 def split_words(
     texts: pa.Array,
     folded: Callable[[np.ndarray], np.ndarray] | None = capitals,
