@@ -173,10 +173,10 @@ def _counted(coded: DataFrame, bits: int, total: int, least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                ids = np.full(1 << 32 if False else int(_from_planes(batch["sequence"][at].as_buffer()).max()) + 1, -1, np.int64)
-                places = batch["places"][at].values.to_numpy() + 1
-                ids[places] = batch["ids"][at].values.to_numpy()
-                sequence = ids[_from_planes(batch["sequence"][at].as_buffer())]
+                numbers = _from_planes(batch["sequence"][at].as_buffer())
+                ids = np.full(int(numbers.max()) + 1, -1, np.int64)
+                ids[batch["places"][at].values.to_numpy() + 1] = batch["ids"][at].values.to_numpy()
+                sequence = ids[numbers]
                 for size, form in forms.items():
                     spans = [sequence[k : sequence.size - size + 1 + k] for k in range(size)]
                     whole = reduce(np.logical_and, [x >= 0 for x in spans])

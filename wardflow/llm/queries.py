@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.collocations import phrase_collocations
 from wardflow.llm.language import fit_languages, identify_language
 from wardflow.llm.near_documents import near_duplicate_documents
 from wardflow.llm.near_lines import drop_repeated_lines
@@ -107,3 +108,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without lines that repeat another, exactly or nearly."""
     return drop_repeated_lines(_read(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrase_collocations(_read(spark, data_dir, "documents"))
