@@ -25,7 +25,7 @@ ONE_IN = 32
 LEAST = 64
 HASH_BYTES = 5
 THRESHOLD = np.uint64((1 << (8 * HASH_BYTES)) // ONE_IN)
-PORTION = 4 << 20
+PORTION = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _DROPPED = np.uint64(64 - 8 * HASH_BYTES)
@@ -100,8 +100,8 @@ def _decoded(text: str) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
-@arrow_udf(StringType())
-def _fingerprint(texts: pa.Array) -> pa.Array:
+def fingerprints_of(texts: pa.Array) -> pa.Array:
+    """:func:`fingerprint` for work on Arrow batches."""
     return pa.array(
         [_encoded(retained(h)) for p in portions(texts, PORTION) for h in shingle_hashes(texts[p])], pa.string()
     )
@@ -139,7 +139,10 @@ def _held(a: np.ndarray, b: np.ndarray) -> float | None:
     return both / n_a if n_a else None
 
 
-_likeness = arrow_udf(_of_pairs(_alike, pa.float64()), DoubleType())
+likeness_of = _of_pairs(_alike, pa.float64())
+
+_fingerprint = arrow_udf(fingerprints_of, StringType())
+_likeness = arrow_udf(likeness_of, DoubleType())
 _containment = arrow_udf(_of_pairs(_held, pa.float64()), DoubleType())
 _merged = arrow_udf(
     _of_pairs(lambda a, b: _encoded(retained(np.concatenate([a, b]))), pa.string()), StringType()
