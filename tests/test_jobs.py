@@ -204,19 +204,54 @@ def test_split_report_lists_empty_splits(spark):
     }
 
 
-@pytest.mark.parametrize(
-    "rows,message",
-    [
-        ([(1, 1, "train", 5, {"ins_A": 1}), (2, 2, "val", None, {"ins_A": 1})], "lacks features"),
-        ([(1, 1, "train", 5, {"ins_A": 1, "ins_a": 0})], "only in case"),
-    ],
-)
-def test_pack_refuses_what_could_not_be_used(spark, tmp_out, rows, message):
+def test_pack_refuses_a_split_without_a_feature(spark, tmp_out):
+    rows = [(1, 1, "train", 5, {"ins_A": 1}), (2, 2, "val", None, {"ins_A": 1})]
     texts = spark.createDataFrame([(1, "a"), (2, "b")], "hadm_id bigint, cleaned_text string")
-    with pytest.raises(ValueError, match=message):
+    with pytest.raises(ValueError, match="lacks features"):
         model.pack_dataset(_features(spark, rows), texts, tmp_out)
 
 
+def test_model_files_keep_case_variants_and_empty_splits(spark, tmp_out):
+    hot = [{"ins_A": 1, "ins_a": 0, "ins_B, \"b\"": 0}, {"ins_A": 0, "ins_a": 1, "ins_B, \"b\"": 0}, {"ins_A": 0, "ins_a": 0, "ins_B, \"b\"": 1}]
+    rows = [(i, i, "train" if i < 2 else "val", i, hot[i]) for i in range(3)]
+    awkward = ['comma, "quote"', "back\\slash\\", None]
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(awkward)], "hadm_id bigint, cleaned_text string")
+    run = model.pack_dataset(_features(spark, rows), texts, tmp_out)
+    back = {r["hadm_id"]: r for r in model.read_model_csv(spark, run).collect()}
+    assert [back[i]["cleaned_text"] for i in range(3)] == awkward
+    assert [back[i]["split"] for i in range(3)] == ["train", "train", "val"]
+    assert back[0]["indicators"] == {"ins_A": 1.0, "ins_a": -1.0, "ins_B, \"b\"": 0.0}
+    assert {r["hadm_id"]: r["indicators"] for r in run.packed.collect()} == {i: r["indicators"] for i, r in back.items()}
+    order = spark.read.json(f"{tmp_out}/reports/feature_order").collect()
+    assert {r["feature"]: r["csv_column"] for r in order}["ins_a"] == "ins_a~2"
+    (header,) = spark.read.text(run.paths["csv_test"]).collect()
+    assert header[0].startswith("subject_id,hadm_id,split,cleaned_text,text_chars,ins_A")
+
+
+def test_new_admissions_do_not_change_each_other(spark, tmp_out):
+    from wardflow.operators.notes import Lexicon
+    from wardflow.plans import reuse
+
+    def cleaned(rows):
+        whole = [(i, i, g, "WHITE", "Private", None, None, t, 50, "Pain. " * (10 + n), 60 + n, 10 + n, None, 4, 1, 1, "4019") for i, g, t, n in rows]
+        kinds = dict.fromkeys(("gender", "ethnicity", "insurance", "language", "marital_status", "admission_type", "cleaned_text", "lab_summary", "top_diagnoses"), "string")
+        return spark.createDataFrame(whole, ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in clean.CLEANED_COLUMNS))
+
+    lexicon = Lexicon({"symptom": ("pain",)})
+    reuse.fit_features(cleaned([(1, "F", "URGENT", 0), (2, "M", "URGENT", 2), (3, "M", "URGENT", 4)]), lexicon, tmp_out)
+    fitted = reuse.load_features(spark, tmp_out)
+    new = [(7, "F", "URGENT", 2), (8, None, "ELECTIVE", 4)]
+    packed = lambda rows: {r["hadm_id"]: r for r in reuse.pack_admissions(cleaned(rows), lexicon, fitted).collect()}
+    both, one = packed(new), packed(new[1:])
+    assert both[8] == one[8] and set(both) == {7, 8}
+    assert both[7]["text_chars"] == 0.0 and both[8]["text_chars"] == pytest.approx(1.5**0.5)
+    assert both[8]["total_labs"] == 0.0 and both[8]["kw_symptoms"] == pytest.approx(1.5**0.5)
+    # The third gender is unknown to the vocabulary: both indicators are 0 before scaling.
+    assert both[7]["indicators"]["gender_F"] == pytest.approx(2**0.5)
+    assert both[8]["indicators"]["gender_F"] == pytest.approx(-(0.5**0.5)) and both[8]["indicators"]["gender_M"] == pytest.approx(-(2**0.5))
+    assert both[8]["indicators"]["adm_URGENT"] == 0.0
+
+
 def test_split_stratifies_from_indicators_alone(spark, tmp_out):
     rows = [(p, p, 5, {"adm_A": int(p % 2), "adm_B": int(p % 2 == 0)}) for p in range(40)]
     feats = spark.createDataFrame(rows, "subject_id bigint, hadm_id bigint, text_chars bigint, indicators map<string,int>")

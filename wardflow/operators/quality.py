@@ -42,11 +42,15 @@ def cohort_checks(cohort: DataFrame, key: str = "hadm_id", text: str = "cleaned_
 
 
 def cleaned_checks(cleaned: DataFrame, key: str = "hadm_id") -> DataFrame:
-    """Sanity checks of the cleaned cohort, one row per check with ``value`` and ``flagged``."""
+    """Sanity checks of the cleaned cohort, one row per check with ``value`` and ``flagged``.
+
+    ``text_chars``, if present, tells the length of the text, which is then not read.
+    """
     n = F.count(F.lit(1))
+    chars = F.col("text_chars") if "text_chars" in cleaned.columns else F.length("cleaned_text")
     agg = cleaned.agg(
         F.count_if(F.col(key).isNull()).alias("null_hadm_id"),
-        F.count_if(F.length("cleaned_text") < 20).alias("short_text"),
+        F.count_if(chars < 20).alias("short_text"),
         (n - F.coalesce(_distinct_count(key), F.lit(0))).alias("duplicate_hadm_id"),
         F.count_if(F.col("age_at_admission") < 0).alias("age_below_0"),
         F.count_if(F.col("age_at_admission") > 110).alias("age_above_110"),

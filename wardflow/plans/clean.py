@@ -1,8 +1,7 @@
 """Cleaning: normalise note text, drop short notes, one row per admission, 17 fixed columns.
 
-The funnel (rows before, dropped as short, dropped as duplicate, kept) and the cleaned
-checks are computed from the cleaned table itself; a dedupe shuffle of the note text
-runs only when the key counts show that duplicates exist.
+The funnel (rows before, dropped as short, dropped as duplicate, kept) is counted per
+admission on the raw cohort, the checks on the cleaned table.
 """
 
 from __future__ import annotations

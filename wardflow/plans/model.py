@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators import bias, quality, scale, split
 from wardflow.operators.cohort import attach_text
-from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot
-from wardflow.sources.files import materialize, read_report, write_and_read_report, write_csv, write_parquet, write_report
+from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, OTHER, Vocabulary, decode_one_hot
+from wardflow.sources.files import materialize, read_csv, read_report, write_and_read_report, write_csv, write_parquet, write_report
 
 ADM_PREFIX = "adm"
 
@@ -139,7 +140,8 @@ def split_dataset(
     split report as JSON.
     """
     if labels is None and stratify:
-        types = features.select(group_key, decode_one_hot("indicators", ADM_PREFIX).alias("type"))
+        kind = F.coalesce(decode_one_hot("indicators", ADM_PREFIX), F.lit(OTHER))
+        types = features.select(group_key, kind.alias("type"))
         labels = split.group_mode(types, group_key, "type")
     if labels is None:
         assigned = split.group_split(features, group_key, ratios, seed)
@@ -163,18 +165,38 @@ class PackRun:
     feature_order: list[str]
     paths: dict[str, str]
     csv_schema: T.StructType
+    csv_columns: dict[str, str]
 
 
 PACK_KEYS = ("subject_id", "hadm_id", "split", "cleaned_text")
 
 
-def _check_features(assigned: DataFrame, columns: Sequence[str], indicators: Sequence[str]) -> None:
+def csv_names(features: Sequence[str]) -> dict[str, str]:
+    """A CSV column for each feature: its own name, numbered if an earlier one differs only in case."""
+    taken = {name.lower() for name in PACK_KEYS}
+    names: dict[str, str] = {}
+    for feature in features:
+        name, number = feature, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{feature}~{number}"
+        taken.add(name.lower())
+        names[feature] = name
+    return names
+
+
+def read_model_csv(spark: SparkSession, run: PackRun) -> DataFrame:
+    """All splits' CSV files as one table, with the indicators as a map under their own names."""
+    parts = [read_csv(spark, run.paths[f"csv_{name}"], run.csv_schema).withColumn("split", F.lit(name)) for name in split.SPLITS]
+    rows = reduce(DataFrame.unionByName, parts)
+    entries = [x for name in run.stats.map_features for x in (F.lit(name), F.col(f"`{run.csv_columns[name]}`"))]
+    indicators = F.create_map(*entries) if entries else F.create_map().cast("map<string,double>")
+    return rows.select(*PACK_KEYS, *run.stats.columns, indicators.alias("indicators"))
+
+
+def _check_features(assigned: DataFrame, columns: Sequence[str]) -> None:
     if not columns:
         raise ValueError("no numeric feature to pack")
-    names = sorted([*PACK_KEYS, *columns, *indicators], key=str.lower)
-    same = [pair for pair in zip(names, names[1:]) if pair[0].lower() == pair[1].lower()]
-    if same:
-        raise ValueError(f"columns differ only in case and could not be read back: {same}")
     for row in assigned.groupBy("split").agg(*[F.count(c).alias(c) for c in columns]).collect():
         missing = [c for c in columns if row[c] == 0]
         if missing:
@@ -185,14 +207,16 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
     """Attach text, fit the scaler on train rows only and standardise every split.
 
     Writes the packed rows as Parquet partitioned by split and as one CSV folder per split
-    (``csv_train`` and so on in ``paths``; indicators spread into one column each, in feature order), the feature order and the scaler
-    statistics as JSON. Fails before writing if there is no numeric feature, if a split with
-    rows has no value of one, or if two columns differ only in case.
+    (``csv_train`` and so on in ``paths``; indicators spread into one column each, in feature
+    order; a split without rows has a header), the feature order with the name of each
+    feature's CSV column, and the scaler statistics as JSON. Fails before writing if there is
+    no numeric feature or if a split with rows has no value of one.
     """
     vocabulary = vocabulary_from_features(assigned)
     columns = [c for c in scale.numeric_features(assigned) if c not in ("split",)]
     order = [*columns, *vocabulary.indicators()]
-    _check_features(assigned, columns, vocabulary.indicators())
+    _check_features(assigned, columns)
+    csv_columns = csv_names(order)
     stats = scale.fit_scaler(assigned.where(F.col("split") == "train"), columns, vocabulary.indicators())
     with_text = attach_text(assigned, texts, key)
     packed = scale.standardize(with_text, stats, keep=PACK_KEYS)
@@ -200,13 +224,16 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
     write_parquet(packed, f"{path}/parquet", partition_by=["split"])
     packed = assigned.sparkSession.read.parquet(f"{path}/parquet")
     wide = packed.select(
-        *PACK_KEYS, *columns, *[F.col("indicators")[n].alias(n) for n in vocabulary.indicators()]
+        *PACK_KEYS, *columns, *[F.col("indicators")[n].alias(csv_columns[n]) for n in vocabulary.indicators()]
     )
     csv = {name: f"{path}/csv/{name}" for name in split.SPLITS}
     for name, folder in csv.items():
         write_csv(wide.where(F.col("split") == name), folder, quote_all=False)
     spark = assigned.sparkSession
-    write_report(spark.createDataFrame([(i + 1, f) for i, f in enumerate(order)], "position int, feature string"), f"{out_dir}/reports/feature_order")
+    named = [(i + 1, feature, csv_columns[feature]) for i, feature in enumerate(order)]
+    write_report(
+        spark.createDataFrame(named, "position int, feature string, csv_column string"), f"{out_dir}/reports/feature_order"
+    )
     write_report(scale.stats_table(assigned, stats), f"{out_dir}/reports/scaler_stats")
     return PackRun(
         packed.select(*PACK_KEYS, *columns, "indicators"),
@@ -214,4 +241,5 @@ def pack_dataset(assigned: DataFrame, texts: DataFrame, out_dir: str, key: str =
         order,
         {"parquet": f"{path}/parquet", **{f"csv_{name}": folder for name, folder in csv.items()}},
         wide.schema,
+        csv_columns,
     )

@@ -9,17 +9,29 @@ and return what they wrote, re-read from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalar import abnormal_ratio, coerce_decimal, parse_code_list
-from wardflow.functions.text import count_suffix_tokens, count_terms, has_any_word, sentence_count
+from wardflow.functions.text import (
+    char_length,
+    count_markers,
+    count_suffix_tokens,
+    count_terms,
+    has_any_word,
+    normalize_text,
+    sentence_count,
+    strip_markers,
+)
 from wardflow.operators import bias, profile, quality, scale, split
 from wardflow.operators import cohort as co
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot, fit_vocabulary
 from wardflow.operators.joins import bounded_broadcast
-from wardflow.operators.labs import quarantine_rows
+from wardflow.operators.disparity import age_bracket, group_disparity
+from wardflow.operators.integrity import REFERENCE_RULES, UNKNOWN_PATIENT, reference_violations
+from wardflow.operators.labs import admission_readings, numeric_readings, outlier_bounds, quarantine_rows
 from wardflow.operators.notes import (
     KEYWORD_LEXICONS,
     SECTION_LEXICONS,
@@ -30,7 +42,9 @@ from wardflow.operators.notes import (
     shape_columns,
 )
 from wardflow.operators.notes import note_text_features as note_features_of
-from wardflow.plans import acquire, clean, features as feat, model
+from wardflow.operators.outcomes import readmissions
+from wardflow.operators.sections import text_sections
+from wardflow.plans import acquire, clean, features as feat, model, reuse
 from wardflow.session import scratch_dir
 from wardflow.sources.files import materialize, read_csv, write_csv, write_report
 from wardflow.sources.tables import WAREHOUSE_TABLES, Warehouse
@@ -154,6 +168,27 @@ def note_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
+def note_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every titled section of each discharge summary, markers removed, as a row of its own."""
+    notes = discharge_notes(spark, data_dir).select("row_id", "hadm_id", strip_markers("text").alias("text"))
+    return text_sections(notes)
+
+
+def note_category_funnel(spark: SparkSession, data_dir: str, min_chars: int = 50) -> DataFrame:
+    """Notes, usable notes, notes with markers and notes flagged in error, per category as stored.
+
+    Texts are measured before copies are dropped, so only a few flags per note are shuffled.
+    """
+    notes = _wh(spark, data_dir).table("noteevents", ["row_id", "category", "iserror", "text"])
+    flags = {
+        "usable_notes": char_length(normalize_text("text")) >= min_chars,
+        "with_markers": count_markers("text") > 0,
+        "in_error": F.coalesce(F.col("iserror") == 1, F.lit(False)),
+    }
+    measured = co.dedupe_copies(notes.select("row_id", "category", *[flag.alias(name) for name, flag in flags.items()]))
+    return measured.groupBy("category").agg(F.count(F.lit(1)).alias("notes"), *[F.count_if(F.col(name)).alias(name) for name in flags])
+
+
 # --- labs and diagnoses ----------------------------------------------------------------
 
 def labeled_lab_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +291,60 @@ def lab_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{out}/labs").select("row_id", "reasons", "quarantined", "repeats")
 
 
+def lab_value_outliers(spark: SparkSession, data_dir: str, k: float = 5) -> DataFrame:
+    """Readings beyond ``k`` median absolute deviations from their item's median (job: writes bounds per item)."""
+    wh = _wh(spark, data_dir)
+    out = scratch_dir(spark, "lab_value_outliers")
+    readings = materialize(numeric_readings(wh.table("labevents"), ["hadm_id", "itemid"]), f"{out}/readings")
+    bounds = materialize(outlier_bounds(readings, k), f"{out}/bounds")
+    items = bounded_broadcast(wh.table("d_labitems", ["itemid", "label"]))
+    outside = (F.col("valuenum") < F.col("lower")) | (F.col("valuenum") > F.col("upper"))
+    found = materialize(
+        readings.join(bounded_broadcast(bounds), "itemid").where(outside).join(items, "itemid", "left").select(
+            "row_id", "hadm_id", "itemid", "label", "valuenum", "median", "mad", "lower", "upper"
+        ),
+        f"{out}/outliers",
+    )
+    counted = found.groupBy("itemid").agg(F.count(F.lit(1)).alias("outliers"))
+    report = bounds.join(counted, "itemid", "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)))
+    write_report(report, f"{out}/reports/items")
+    return found
+
+
+def admission_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last, lowest, highest and mean reading of each lab item per admission."""
+    wh = _wh(spark, data_dir)
+    return admission_readings(wh.table("labevents"), wh.table("d_labitems"))
+
+
 # --- demographics ----------------------------------------------------------------------
 
+def readmission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death in hospital, the next stay and readmission within 30 days of each admission."""
+    return readmissions(_wh(spark, data_dir).table("admissions"))
+
+
+def identifier_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table with unknown or contradicting ids (job: writes every violation)."""
+    wh = _wh(spark, data_dir)
+    out = scratch_dir(spark, "identifier_integrity")
+    keys = {"noteevents": "row_id", "labevents": "row_id", "diagnoses_icd": "row_id", "admissions": "hadm_id"}
+    rules = {table: (UNKNOWN_PATIENT,) if table == "admissions" else REFERENCE_RULES for table in keys}
+    people, stays = wh.table("patients", ["subject_id"]), wh.table("admissions", ["hadm_id", "subject_id"])
+    found, rows = [], []
+    for table, key in keys.items():
+        ids = wh.table(table, list(dict.fromkeys([key, "subject_id", "hadm_id"])))
+        broken = reference_violations(ids, people, stays, key, rules[table])
+        found.append(broken.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), "rule"))
+        rows.append(ids.agg(F.lit(table).alias("table_name"), F.count_distinct(key).alias("rows")))
+    violations = materialize(reduce(DataFrame.unionByName, found), f"{out}/violations")
+    counted = violations.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    every = spark.createDataFrame([(t, r) for t in keys for r in rules[t]], "table_name string, rule string")
+    return every.join(reduce(DataFrame.unionByName, rows), "table_name").join(counted, ["table_name", "rule"], "left").select(
+        "table_name", "rule", "rows", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
+
+
 def admission_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age at admission in calendar years, capped at 89."""
     wh = _wh(spark, data_dir)
@@ -400,7 +487,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity checks of the cleaned cohort."""
-    return quality.cleaned_checks(_cleaned(spark, data_dir))
+    columns = ["hadm_id", "age_at_admission", "text_chars", "text_tokens", "lab_summary"]
+    return quality.cleaned_checks(_cleaned(spark, data_dir, columns))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,11 +553,10 @@ def engineer_features_with_sections(spark: SparkSession, data_dir: str) -> DataF
 
 def note_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note length and sentence count per admission language among usable cleaned notes."""
-    wh = _wh(spark, data_dir)
-    cleaned = _cleaned(spark, data_dir)
-    feats = feat.engineer_rows(cleaned, _lexicon(wh), _vocabulary(cleaned), False)
-    joined = feats.select("hadm_id", "text_chars", "sentences").join(cleaned.select("hadm_id", "language"), "hadm_id")
-    return joined.groupBy("language").agg(
+    raw = acquire.assemble_cohort(_wh(spark, data_dir), columns=["language", "cleaned_text", "text_chars"])
+    cleaned = clean.clean_rows(raw, columns=["language", "cleaned_text", "text_chars"])
+    measured = cleaned.select("language", "text_chars", sentence_count("cleaned_text").alias("sentences"))
+    return measured.groupBy("language").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("text_chars").alias("mean_chars"),
         F.percentile(F.col("text_chars").cast("double"), 0.5).alias("median_chars"),
@@ -478,22 +565,21 @@ def note_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model features in their fixed order."""
+    """Model features in their fixed order.
+
+    Only the category columns are computed, for the vocabulary; of the features themselves
+    the schema is enough.
+    """
     wh = _wh(spark, data_dir)
-    cleaned = _cleaned(spark, data_dir)
-    vocab = _vocabulary(cleaned)
-    feats = feat.engineer_rows(cleaned, _lexicon(wh), vocab, True)
+    vocab = _vocabulary(_cleaned(spark, data_dir, [s.column for s in DEMOGRAPHIC_ONE_HOT]))
+    feats = feat.engineer_rows(clean.clean_rows(acquire.assemble_cohort(wh)), _lexicon(wh), vocab, True)
     order = model.model_feature_order(feats, vocab)
     return spark.createDataFrame([(i + 1, f) for i, f in enumerate(order)], "position int, feature string")
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scale.ScalerStats]:
-    wh = _wh(spark, data_dir)
-    cleaned = _cleaned(spark, data_dir)
-    vocab = _vocabulary(cleaned)
-    feats = feat.engineer_rows(cleaned, _lexicon(wh), vocab, True)
-    stats = scale.fit_scaler(feats, scale.numeric_features(feats), vocab.indicators())
-    return feats, stats
+    feats = _features(spark, data_dir, True)
+    return feats, scale.fit_scaler(feats, scale.numeric_features(feats), model.vocabulary_from_features(feats).indicators())
 
 
 def feature_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,6 +655,25 @@ def bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.bias_report(_cleaned(spark, data_dir, ["gender", "ethnicity", "text_chars", *AGE_AND_LABS]))
 
 
+def documentation_disparity(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Spread of note length and lab testing across groups of patients, with p-values.
+
+    Ethnicity has the ``k`` most frequent groups only, and insurance ignores case and outer
+    white space.
+    """
+    measures = ["text_chars", "total_labs", "abnormal_lab_count"]
+    cleaned = _cleaned(spark, data_dir, ["gender", "ethnicity", "insurance", "age_at_admission", *measures])
+    largest = F.broadcast(profile.top_values(cleaned, "ethnicity", k).select(F.col("ethnicity").alias("large_group")))
+    groups = cleaned.join(largest, F.col("ethnicity") == F.col("large_group"), "left").select(
+        "gender",
+        F.col("large_group").alias("ethnicity"),
+        F.lower(normalize_text("insurance")).alias("insurance"),
+        age_bracket("age_at_admission").alias("age_bracket"),
+        *measures,
+    )
+    return group_disparity(groups, ["gender", "ethnicity", "insurance", "age_bracket"], measures)
+
+
 # --- split and pack ----------------------------------------------------------------------
 
 def _split_job(spark: SparkSession, data_dir: str, stratified: bool) -> tuple[feat.FeatureRun, model.SplitRun, str]:
@@ -616,6 +721,25 @@ def export_model_ready_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def stratified_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised CSV files per split, stratified by the admission types that the indicators tell."""
+    run = _feature_job(spark, data_dir, True)
+    out = run.path.rsplit("/", 1)[0]
+    assigned = model.split_dataset(run.features, out, stratify=True).assigned
+    texts = spark.read.parquet(f"{out}/cleaned_cohort").select("hadm_id", "cleaned_text")
+    return model.read_model_csv(spark, model.pack_dataset(assigned, texts, out))
+
+
+def pack_new_admissions(spark: SparkSession, data_dir: str, cutoff: str = "2140-01-01") -> DataFrame:
+    """Features of admissions from ``cutoff`` on, with vocabulary and scaler saved from earlier ones."""
+    wh = _wh(spark, data_dir)
+    out = scratch_dir(spark, "pack_new_admissions")
+    cleaned = _cleaned(spark, data_dir, [*clean.CLEANED_COLUMNS, "admittime"])
+    earlier = F.col("admittime") < F.lit(cutoff).cast("timestamp_ntz")
+    reuse.fit_features(cleaned.where(earlier), _lexicon(wh), f"{out}/fitted")
+    return reuse.pack_admissions(cleaned.where(~earlier), _lexicon(wh), reuse.load_features(spark, f"{out}/fitted"))
+
+
 def notes_to_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: acquisition, cleaning, features, validation, bias, split and packing."""
     run, s, out = _split_job(spark, data_dir, False)
