@@ -2,10 +2,11 @@
 
 Documents are compared as sets of word shingles. Signatures from one hashing pass are cut
 into bands; documents that agree in a whole band share a bucket. Within a bucket only the
-pairs between one centre and the other members are compared (a star), so a bucket of n
-documents costs n - 1 comparisons. Buckets that are left with several components take new
-centres from outside their largest one, round by round, until several rounds in a row
-find no more links. Every link is confirmed on the full shingle sets.
+pairs between one centre and the other members become rows (a star), so a bucket of n
+documents gives n - 1 of them. A second star starts from the largest component that came
+of the first. In buckets that still hold several components, the members outside the
+largest one are compared with all others inside a task, which returns only the links that
+join components. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,21 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
 from wardflow.llm.hashing import mix64, shingle_sets, split_words
 from wardflow.llm.minhash import bands, signatures
-from wardflow.llm.stage import stage
+from wardflow.llm.stage import in_blocks, map_groups, stage
 from wardflow.operators.joins import bounded_broadcast
 
 BINS = 256
 BAND_ROWS = 5
 BANDS = 40
-BITS = [f"bits_{k}" for k in range(BINS // 64)]
-BLOCK = 2000
-FEWEST_FOR_BITS = 64
+BLOCK = 2_000_000
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -56,12 +55,13 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stage(buckets.join(shared, "bucket"), "buckets")
 
-    confirmed = lambda pairs, name: stage(_confirmed(pairs, firsts, texts, width, percent), name)
+    confirmed = lambda pairs: _confirmed(pairs, firsts, texts, width, percent)
     crowded = members.where("members > 2").select("bucket", "doc_id")
-    groups = connected_components(confirmed(_star_pairs(members), "star-links"))
-    for outside in (_drawn_pairs, lambda mixed: _remaining_pairs(mixed, firsts, percent)):
+    groups = connected_components(stage(confirmed(_star_pairs(members)), "star-links"))
+    joining = lambda mixed: _joining_links(mixed, firsts, texts, width, percent)
+    for found in (lambda mixed: confirmed(_drawn_pairs(mixed)), joining):
         mixed = stage(mixed_buckets(crowded, groups), "mixed-buckets")
-        links = confirmed(outside(mixed), "more-links")
+        links = stage(found(mixed), "more-links")
         if not links.isEmpty():
             groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
@@ -76,13 +76,11 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, " + ", ".join(
-    f"{name} long" for name in BITS
-)
+_SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 
 
 def _sketch(width: int):
-    """Set size, a 128-bit digest of the set, the band keys and one bit of every bin."""
+    """Set size, a 128-bit digest of the set and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
@@ -90,7 +88,6 @@ def _sketch(width: int):
             sizes = np.diff(offsets)
             bins = signatures(hashes, offsets, BINS)
             keys = bands(bins[:, : BANDS * BAND_ROWS], BAND_ROWS)
-            bits = np.packbits((bins & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
@@ -100,9 +97,8 @@ def _sketch(width: int):
                     pa.ListArray.from_arrays(
                         np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel().view(np.int64))
                     ),
-                    *[pa.array(np.ascontiguousarray(column)) for column in bits.T],
                 ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", *BITS],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
             )
 
     return run
@@ -165,56 +161,72 @@ def _drawn_pairs(mixed: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(mixed: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs of each member outside its bucket's largest component with all other components.
+def _joining_links(mixed: DataFrame, firsts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the components of each bucket, from all pairs with a member outside the largest one.
 
-    Large buckets are dealt in blocks of about ``BLOCK`` members, each met by all members
-    outside the largest component, so that no task gets a whole bucket.
+    Large buckets are dealt in pairs of blocks of about ``BLOCK`` shingles. Two documents are
+    compared in the first band they share only.
     """
-    traits = ["n_shingles", *BITS]
-    known = stage(mixed.join(firsts.select("doc_id", *traits), "doc_id"), "mixed-sketches")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    columns = ["doc_id", "component", "main", *traits]
-    side = lambda df, end: df.select("bucket", "block", *[F.col(c).alias(c + end) for c in columns])
-    every = side(known.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")), "_a")
-    minor = side(
-        known.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "_b"
-    )
-    once = (F.col("component_a") == F.col("main_a")) | (F.col("doc_id_a") > F.col("doc_id_b"))
-    return (
-        every.join(minor, ["bucket", "block"])
-        .where((F.col("component_a") != F.col("component_b")) & once & _promising(percent))
-        .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
-        .distinct()
+    outside = mixed.select(
+        "bucket", "doc_id", "component", (F.col("component") != F.col("main")).alias("outside")
+    ).join(firsts.select("doc_id", "n_shingles", F.col("bands").alias("keys")), "doc_id")
+    dealt = in_blocks(stage(outside, "mixed-sketches"), ["bucket"], "doc_id", BLOCK, "n_shingles")
+    needed = stage(mixed.select("doc_id").distinct(), "compared")
+    return map_groups(
+        dealt.join(_full_sets(texts, needed, width), "doc_id"), ["bucket", "left", "right"], _joined(percent), "a long, b long"
     )
 
 
-def _promising(percent: int) -> Column:
-    """Whether the sizes and signature bits of sets ``_a`` and ``_b`` allow an overlap of ``percent``.
-
-    Bits agree with the probability (1 + similarity) / 2; five standard deviations less
-    than that are let through. The bits of a small set come from few hashes and vary far
-    more, so sets of fewer than ``FEWEST_FOR_BITS`` shingles are judged by size only.
-    """
-    chance = (1 + percent / 100) / 2
-    fewest = BINS * chance - 5 * (BINS * chance * (1 - chance)) ** 0.5
-    unlike = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in BITS)
-    return (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")) & (
-        (F.least("n_shingles_a", "n_shingles_b") < FEWEST_FOR_BITS) | (unlike <= BINS - fewest)
-    )
+def _joined(percent: int):
+    def work(group: pa.Table) -> pa.Table | None:
+        column = lambda name: group[name].to_numpy()
+        n, outside, block = column("n_shingles"), column("outside"), column("block")
+        if not outside.any():
+            return None
+        keys = group["keys"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        band = int(np.flatnonzero(keys[0] == group["bucket"][0].as_py())[0])
+        component = np.unique(column("component"), return_inverse=True)[1]
+        sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in group["hashes"]]
+        shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(numbers, np.cumsum(n)[:-1])
+        apart = group["left"][0] != group["right"][0]
+        held = np.zeros(shingles.size, bool)
+        waiting = np.ones(len(n), bool)
+        found = []
+        for one in np.flatnonzero(outside).tolist():
+            waiting[one] = False
+            other = waiting & (component != component[one])
+            other &= 100 * np.minimum(n, n[one]) >= percent * np.maximum(n, n[one])
+            if apart:
+                other &= block != block[one]
+            other = np.flatnonzero(other)
+            other = other[~(keys[other, :band] == keys[one, :band]).any(axis=1)]
+            if not other.size:
+                continue
+            held[sets[one]] = True
+            starts = np.cumsum(n[other]) - n[other]
+            shared = np.add.reduceat(held[np.concatenate([sets[k] for k in other.tolist()])], starts, dtype=np.int64)
+            held[sets[one]] = False
+            for k in other[100 * shared >= percent * (n[one] + n[other] - shared)].tolist():
+                if component[k] != component[one]:
+                    found.append((one, k))
+                    component[component == component[k]] = component[one]
+        if not found:
+            return None
+        ids = column("doc_id")[np.array(found)]
+        return pa.table({"a": ids.max(axis=1), "b": ids.min(axis=1)})
+
+    return work
 
 
 def _confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by ``percent`` or more."""
-    traits = firsts.select("doc_id", "n_shingles", *BITS)
-    side = lambda end: traits.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in traits.columns[1:]])
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_promising(percent)).select("a", "b")
+    sizes = lambda end: firsts.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"size_{end}"))
+    possible = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    sized = pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(possible).select("a", "b")
     sized = stage(sized, "pairs")
     needed = stage(sized.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    sets = stage(
-        texts.join(bounded_broadcast(needed), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, hashes binary"),
-        "sets",
-    )
+    sets = _full_sets(texts, needed, width)
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,6 +246,12 @@ def _confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, width: int
     )
 
 
+def _full_sets(texts: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """The sorted shingle hashes of the ``needed`` documents."""
+    chosen = texts.join(bounded_broadcast(needed), "doc_id", "left_semi")
+    return stage(chosen.mapInArrow(_sets(width), "doc_id long, hashes binary"), "sets")
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):

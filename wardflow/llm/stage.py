@@ -23,23 +23,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_blocks(members: DataFrame, bucket: list[str], item: str, size: int) -> DataFrame:
+def in_blocks(members: DataFrame, bucket: list[str], item: str, size: int, weight: str | None = None) -> DataFrame:
     """Deal the members of each bucket to pairs of blocks, so that no group is unbounded.
 
     A bucket of n rows is cut by a hash of ``item`` into about n / ``size`` blocks. Each
     row is repeated for every pair of blocks (``left`` <= ``right``) that holds its own
     ``block``; two members meet in exactly one group if each group with ``left`` <
-    ``right`` compares rows of different blocks only. Buckets with one row are dropped.
+    ``right`` compares rows of different blocks only. Buckets with one row are dropped. With
+    ``weight``, blocks hold about ``size`` of that column's sum instead of rows.
     """
-    counts = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / size)
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("members"), total.alias("total"))
+    counts = counts.where("members > 1").drop("members")
+    blocks = F.ceil(F.col("total") / size)
     return (
         members.join(counts, bucket)
         .withColumn("block", F.pmod(F.xxhash64(item), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
         .withColumn("left", F.least("block", "other"))
         .withColumn("right", F.greatest("block", "other"))
-        .drop("members", "other")
+        .drop("total", "other")
     )
 
 

@@ -62,7 +62,7 @@ class WordEncoder:
         known = coded.dictionary.to_numpy()
         index = coded.indices.to_numpy()
         self._learn(words, known, index)
-        places = self.places[np.searchsorted(self.hashes, known)]
+        places = self.places[self._found(known)]
         sequence = np.insert(places[index], words.offsets[1:], 0)
         starts = np.cumsum(self.counts) - self.counts
         lengths = self.counts[sequence]
@@ -73,13 +73,21 @@ class WordEncoder:
         closing = words.offsets[1:] + np.arange(len(texts))
         return ids, np.diff(np.concatenate([[0], ends[closing]]))
 
+    def _found(self, known: np.ndarray) -> np.ndarray:
+        """Where hashes stand, or would stand, among those remembered; sorted ones are found faster."""
+        order = np.argsort(known)
+        found = np.empty(known.size, np.int64)
+        found[order] = np.searchsorted(self.hashes, known[order])
+        return found
+
     def _learn(self, words: Words, known: np.ndarray, index: np.ndarray) -> None:
         """Encode words not seen before."""
-        fresh = np.flatnonzero(~np.isin(known, self.hashes))
+        near = np.minimum(self._found(known), max(self.hashes.size - 1, 0))
+        fresh = np.flatnonzero(self.hashes[near] != known) if self.hashes.size else np.arange(known.size)
         if not fresh.size:
             return
-        first = np.zeros(known.size, np.int64)
-        first[index[::-1]] = np.arange(index.size)[::-1]
+        # Words are numbered in the order in which they first stand in the texts.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(index), prepend=-1))
         found = self.tokenizer.encode_batch_fast(_texts(words, first[fresh]), add_special_tokens=False)
         ids = [f.ids for f in found]
         places = np.arange(fresh.size) + self.counts.size

@@ -9,37 +9,46 @@ k-th occurrence is, without restoring the sequence.
 from __future__ import annotations
 
 import struct
+from functools import cached_property
 
 import numpy as np
 
 _BLOCK = 64  # bytes per entry of the rank directory
 _HEAD = struct.Struct("<4sIQ")
 _MAGIC = b"WVM1"
-_ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
+
+
+def _width(bits: int) -> type:
+    """The smaller type that holds ids of ``bits`` bits; half the memory is moved with it."""
+    return np.uint16 if bits <= 16 else np.uint32
 
 
 class WaveletMatrix:
     def __init__(self, size: int, planes: list[np.ndarray]):
         self.size = size
         self.planes = planes
-        self.ranks = [self._directory(p) for p in planes]
-        self.zeros = [size - int(_ONES[p].sum(dtype=np.int64)) for p in planes]
+        self.zeros = [size - int(np.bitwise_count(p).sum(dtype=np.int64)) for p in planes]
+
+    @cached_property
+    def ranks(self) -> list[np.ndarray]:
+        """The rank directories, made at the first lookup; reading the whole sequence needs none."""
+        return [self._directory(p) for p in self.planes]
 
     @staticmethod
     def _directory(plane: np.ndarray) -> np.ndarray:
         starts = np.arange(0, plane.size, _BLOCK)
-        sums = np.add.reduceat(_ONES[plane], starts, dtype=np.int64) if plane.size else np.zeros(0, np.int64)
+        sums = np.add.reduceat(np.bitwise_count(plane), starts, dtype=np.int64) if plane.size else np.zeros(0, np.int64)
         return np.concatenate([np.zeros(1, np.int64), np.cumsum(sums)])
 
     @classmethod
     def from_ids(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         """Encode ids below 2 ** ``bits``."""
-        now = ids.astype(np.uint32)
-        if now.size and int(now.max()) >> bits:
+        if ids.size and int(ids.max()) >> bits:
             raise ValueError(f"an id needs more than {bits} bits")
+        now = ids.astype(_width(bits))
         planes = []
         for level in range(bits - 1, -1, -1):
-            one = (now >> np.uint32(level)) & np.uint32(1) == 1
+            one = (now & now.dtype.type(1 << level)).astype(bool)
             planes.append(np.packbits(one, bitorder="little"))
             now = np.concatenate([now[~one], now[one]])
         return cls(now.size, planes)
@@ -58,20 +67,20 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, restored from the lowest plane upwards."""
-        now = np.zeros(self.size, np.uint32)
+        now = np.zeros(self.size, _width(len(self.planes)))
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             one = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(now)
             above[~one] = now[:zeros]
-            above[one] = now[zeros:] | np.uint32(1 << level)
+            above[one] = now[zeros:] | now.dtype.type(1 << level)
             now = above
         return now
 
     def _ones_before(self, level: int, at: int) -> int:
         plane, block = self.planes[level], at // (8 * _BLOCK)
         whole = at // 8
-        count = int(self.ranks[level][block]) + int(_ONES[plane[block * _BLOCK : whole]].sum(dtype=np.int64))
-        return count + (int(_ONES[plane[whole] & ((1 << at % 8) - 1)]) if at % 8 else 0)
+        count = int(self.ranks[level][block]) + int(np.bitwise_count(plane[block * _BLOCK : whole]).sum(dtype=np.int64))
+        return count + ((int(plane[whole]) & ((1 << at % 8) - 1)).bit_count() if at % 8 else 0)
 
     def __getitem__(self, at: int) -> int:
         """The id at a position."""
