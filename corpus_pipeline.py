@@ -23,15 +23,23 @@ from wardflow.sources.tables import table_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that a classifier fitted on the quality labels rejects."""
+    """Leave out documents that a classifier fitted on the quality labels rejects.
+
+    Null and empty texts are scored like any other; further columns play no part.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, fit_quality(docs, labels, ["n_chars"]), ["n_chars"])
-    return scored.where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    read = ["doc_id", "text", "n_chars"]
+    model = fit_quality(docs.select(read), labels, ["n_chars"])
+    scored = score_quality(docs.select(*read, F.struct("*").alias("row")), model, ["n_chars"])
+    return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop repeated lines, and documents of which nothing is left."""
-    cleaned = drop_repeated_lines(docs).where("n_dropped = 0 or text <> ''")
+    """Drop repeated lines, and documents of which nothing is left.
+
+    Null and empty texts have no line to drop and stay. ``n_chars`` follows the new text.
+    """
+    cleaned = drop_repeated_lines(docs).where("n_dropped = 0 or text <> ''").select("doc_id", "text")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return docs.drop("text", "n_chars").join(cleaned, "doc_id").select(
         *[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns]
@@ -39,21 +47,25 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; null, empty and blank texts are in no group."""
     kept = near_duplicate_documents(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources' words near their targets."""
+    """Repeat or leave out whole documents so that the sources' words near their targets.
+
+    A null source is a source of its own. Texts without words, null ones included, add
+    nothing to a mix and are left out.
+    """
     times = F.round(F.try_divide("taken", "size")).cast("int")
     mix = mix_sources(docs).select("doc_id", times.alias("times")).where("times > 0")
-    repeated = docs.join(mix, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(mix, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
