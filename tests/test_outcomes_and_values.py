@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.statistics import f_upper_tail
 from wardflow.operators import quality
+from wardflow.operators.comorbidity import charlson_index
 from wardflow.operators.disparity import age_bracket, group_disparity
 from wardflow.operators.integrity import reference_violations
 from wardflow.operators.labs import admission_readings, numeric_readings, outlier_bounds
@@ -166,3 +167,21 @@ def test_every_value_of_the_validation_report(spark):
         ("out_of_range", "abnormal_lab_ratio"): (2, False),
         ("one_hot_nonbinary", "adm"): (2, False),
     }
+
+
+def test_charlson_conditions(spark):
+    codes = {
+        1: ["410", "41.2 1", None],  # the same condition twice
+        2: ["25000", "250.40", " v43.4"],
+        3: [None],
+        4: ["4389", "439", "173", "1729", "1985", "5716", "0449"],
+        5: ["4561", "5712", "43", "71482", "5838"],
+    }
+    df = spark.createDataFrame([(h, c) for h, cs in codes.items() for c in cs], "hadm_id bigint, icd9_code string")
+    assert {r["hadm_id"]: (r["conditions"], r["score"]) for r in charlson_index(df).collect()} == {
+        1: (["infarction"], 1),
+        2: (["diabetes_complicated", "vascular"], 3),
+        3: ([], 0),
+        4: (["aids", "liver", "metastasis", "stroke"], 14),
+        5: (["liver_severe"], 3),
+    }

@@ -29,6 +29,7 @@ from wardflow.operators import bias, profile, quality, scale, split
 from wardflow.operators import cohort as co
 from wardflow.operators.encode import DEMOGRAPHIC_ONE_HOT, Vocabulary, decode_one_hot, fit_vocabulary
 from wardflow.operators.joins import bounded_broadcast
+from wardflow.operators.comorbidity import charlson_index as charlson_index_of
 from wardflow.operators.disparity import age_bracket, group_disparity
 from wardflow.operators.integrity import REFERENCE_RULES, UNKNOWN_PATIENT, reference_violations
 from wardflow.operators.labs import admission_readings, numeric_readings, outlier_bounds, quarantine_rows
@@ -215,6 +216,11 @@ def diagnosis_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dx.select("hadm_id", codes.alias("codes"), F.size(codes).cast("bigint").alias("diagnosis_unique_count"))
 
 
+def charlson_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charlson conditions and their score per admission with coded diagnoses."""
+    return charlson_index_of(_wh(spark, data_dir).table("diagnoses_icd", ["hadm_id", "icd9_code"]))
+
+
 def lab_item_abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lab item: admission results, abnormal results, abnormal share and admissions."""
     labeled = labeled_lab_events(spark, data_dir)
