@@ -1,19 +1,16 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Lines are normalised and collapsed to distinct ones. Each line gets two fingerprints. Its
-samples are groups of three neighbouring words, in short lines of two words as well, drawn
-by their hashes so that lines with many groups in common draw the same ones; lines that
-share a sample share a bucket. Its 64-bit SimHash has in every bit the majority over its
-words' hashes; pairs of a bucket that differ in too many bits are left out. Each member is
-first compared with its bucket's first and last line, which joins large groups of copies at
-little cost. Members that are still in different groups are then compared with each other.
-Edit similarity confirms each pair.
+Exact copies go first, by the hash of the normalised line. Of similar lines that remain, a
+few edits leave some stretches of text untouched. So each line is known by stretches of
+``WIDTH`` letters that begin at its words; the ``DRAWS`` ones with the smallest hashes are
+its samples, the same ones in lines with most stretches in common. Lines that share a
+sample share a bucket. Each member is first compared with its bucket's first and last
+line, which joins large groups of copies at little cost; members that are still in
+different groups are then compared with each other. Edit similarity confirms each pair.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +20,14 @@ from wardflow.llm.stage import stage
 from wardflow.operators.joins import bounded_broadcast
 
 DRAWS = 16
-# Letters up to which a line is also sampled by groups of two words.
-SHORT = 70
-# Unlike lines differ in 32 bits on average, lines of five words with one changed in 13.
-MOST_BITS = 26
-SAMPLES = [f"{kind}_{k}" for kind in ("three", "two") for k in range(DRAWS)]
-BLOCK = 2000
-# A letter of a script that is written without spaces between words.
+WIDTH = 16
+# Letters of a stretch in scripts that are written without spaces, where each letter begins one.
+UNSPACED_WIDTH = 5
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-KEY = ["doc_id", "at", "hash_a", "hash_b", "letters"]
-_LANES = 0x0000000100000001
-_STEP = 0x9E3779B97F4A7C15
+BLOCK = 2000
+# Lines whose places are broadcast at most, 12 bytes each.
+MAX_PLACES = 1_000_000
+KEY = ["hash_a", "hash_b", "letters"]
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
@@ -42,218 +36,158 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     ``docs`` has ``doc_id`` (integer, unique) and ``text``; other columns are ignored.
     Lines end in a line feed. They are compared lower-cased, with every run of characters
     other than letters and digits as one space. Two lines are similar if their edit
-    distance is at most 1 - ``similarity`` of the longer one's length and they share half
-    of their distinct words; groups are connected by such pairs. The occurrence with the smallest ``doc_id``, then the first in
-    the text, stays. Lines of fewer than ``min_words`` words, blank ones included, always
-    stay. In scripts without spaces, such as Chinese, every letter is compared as a word,
-    and lines with twice ``min_words`` of them take part.
+    distance is at most 1 - ``similarity`` of the longer one's length; groups are connected
+    by such pairs. The occurrence with the smallest ``doc_id``, then the first in the text,
+    stays. Lines of fewer than ``min_words`` words, blank ones included, always stay. In
+    scripts without spaces, such as Chinese, lines with twice ``min_words`` letters take part.
 
     Returns ``doc_id``, ``text`` without the dropped lines (null stays null), ``n_lines``
     (before) and ``n_dropped``.
     """
     texts = docs.select("doc_id", "text")
-    lines = stage(_fingerprints(texts, min_words), "lines")
-    distinct = stage(
-        lines.groupBy("hash_a", "hash_b", "letters")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), *[F.min(c).alias(c) for c in ("simhash", *SAMPLES)])
-        .withColumn("line", F.monotonically_increasing_id()),
-        "distinct-lines",
-    )
-    groups = _groups(texts, distinct, similarity)
-    grouped = distinct.join(groups, F.col("line") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "line")
-    )
-    firsts = groups.select("component").distinct().join(grouped, "component").groupBy("component").agg(
-        F.min("first").alias("group_first")
-    )
-    keep = grouped.join(firsts, "component", "left").select(
-        "hash_a", "hash_b", "letters", F.coalesce("group_first", "first").alias("keep")
-    )
-    dropped = (
-        lines.join(keep, ["hash_a", "hash_b", "letters"])
-        .where(F.struct("doc_id", "at") != F.col("keep"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("dropped"))
-    )
-    dropped = stage(dropped, "dropped-lines")
+    copies = stage(_exact_copies(texts, min_words), "line-copies")
+    groups = _groups(texts, copies, min_words, similarity)
+    dropped = stage(copies.unionByName(groups.select("node.doc_id", "node.at")), "dropped-lines")
     split = F.split("text", "\n")
-    left = F.filter(split, lambda _, at: ~F.array_contains("dropped", at))
-    return texts.join(bounded_broadcast(dropped), "doc_id", "left").select(
+    left = F.filter(split, lambda _, at: ~F.array_contains("places", at))
+    return texts.join(_by_document(dropped, F.col("at")), "doc_id", "left").select(
         "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped"),
     )
 
 
+def _by_document(places: DataFrame, place: Column) -> DataFrame:
+    """The ``places`` of each document as a list, for broadcast if they are few in all."""
+    lists = places.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    return F.broadcast(lists) if places.limit(MAX_PLACES + 1).count() <= MAX_PLACES else lists
+
+
 def _normal(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
 
-def _words(line: Column) -> Column:
-    cuts = f" |(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
-    # Plain ASCII, the only text with as many bytes as letters, needs no search.
-    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
-    return F.when(unspaced, F.split(line, cuts)).otherwise(F.split(line, " "))
-
+def _lines(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, place and normalised ``line`` of all lines that are long enough."""
+    parts = F.transform(
+        F.split("text", "\n"), lambda raw, at: F.struct(at.alias("at"), _normal(raw).alias("line"))
+    )
+    # The outer form keeps Spark from normalising all lines a second time for a filter before it.
+    lines = texts.select("doc_id", F.inline_outer(parts))
+    spaced = F.size(F.split("line", " ")) >= min_words
+    return lines.where(spaced | (_unspaced("line") & (F.regexp_count("line", F.lit(UNSPACED)) >= 2 * min_words)))
 
-def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
-    """Place, 128-bit hash, length, SimHash and samples of every line with enough words.
 
-    Each of 32 sums counts two bits of the word hashes, one in each half of a long, so that
-    no line has too many words for it. A sample is the word group whose hash is nearest, by
-    exclusive or, to one of ``DRAWS`` fixed numbers.
-    """
-    # Dealt by document, the words of a line stay in one task and are summed up there.
-    lines = texts.repartition("doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
-        "doc_id", "at", _normal(F.col("raw")).alias("line")
-    )
-    words = lines.select(
-        "doc_id",
-        "at",
-        F.xxhash64("line").alias("hash_a"),
-        F.xxhash64(F.lit(1), "line").alias("hash_b"),
-        F.length("line").alias("letters"),
-        F.size(F.split("line", " ")).alias("spaced"),
-        _words(F.col("line")).alias("words"),
-    )
-    enough = (F.col("spaced") >= min_words) | (F.size("words") >= 2 * min_words)
-    counted = F.when(enough, F.transform("words", lambda word: F.xxhash64(word)))
-    # The outer form keeps Spark from normalising each line again to filter before it.
-    hashed = (
-        words.select(*KEY, counted.alias("words"))
-        .select(*KEY, F.explode_outer(_word_groups("words")).alias("group"))
-        .where("group is not null")
-        .select(*KEY, "group.*")
-    )
-    draws = []
-    for name in SAMPLES:
-        kind, k = name.split("_")
-        point = F.lit(_signed((int(k) + 1) * _STEP % (1 << 64)))
-        nearest = F.min(F.least(*[F.col(f"{kind}_{end}").bitwiseXOR(point) for end in ("a", "b")]))
-        draws.append(nearest.bitwiseXOR(point).alias(name))
-    sums = hashed.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.try_sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(32)],
-        *draws,
-    )
-    bits = []
-    for at in range(64):
-        count = F.shiftrightunsigned(f"s{at % 32}", at - at % 32).bitwiseAND(F.lit(0xFFFFFFFF))
-        bits.append(F.when(count * 2 > F.col("n"), F.lit(_signed(1 << at))).otherwise(F.lit(0)))
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")
-    samples = [F.when(F.lit(c.startswith("three")) | (F.col("letters") <= SHORT), F.col(c)).alias(c) for c in SAMPLES]
-    return sums.select(*KEY, simhash.alias("simhash"), *samples)
+def _unspaced(line: str) -> Column:
+    # Plain ASCII, the only text with as many bytes as letters, needs no search.
+    return (F.octet_length(line) > F.length(line)) & F.col(line).rlike(UNSPACED)
 
 
-def _word_groups(words: str) -> Column:
-    """For every word its hash and those of the groups of two and three words it begins.
+def _exact_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """Places of all lines that equal an earlier one."""
+    keys = [F.xxhash64("line"), F.xxhash64(F.lit(1), "line"), F.length("line")]
+    lines = stage(
+        _lines(texts, min_words).select("doc_id", "at", *[k.alias(name) for k, name in zip(keys, KEY)]), "lines"
+    )
+    repeated = stage(lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-lines")
+    place = F.struct("doc_id", "at")
+    found = lines.join(bounded_broadcast(repeated), KEY)
+    firsts = stage(found.groupBy(*KEY).agg(F.min(place).alias("first")), "first-lines")
+    return lines.join(bounded_broadcast(firsts), KEY).where(place > F.col("first")).select("doc_id", "at")
 
-    Each kind has a second form that skips a word, so that a changed word leaves more groups
-    whole. The last words go on with the first ones: every word is in equally many groups.
-    """
 
-    def groups(word: Column, at: Column) -> Column:
-        one, two, three = (F.get(words, (at + k) % F.size(words)) for k in (1, 2, 3))
-        return F.struct(
-            word.alias("word"),
-            F.xxhash64(word, one).alias("two_a"),
-            F.xxhash64(word, two).alias("two_b"),
-            F.xxhash64(word, one, two).alias("three_a"),
-            F.xxhash64(word, one, three).alias("three_b"),
-        )
+def _samples(line: str) -> Column:
+    """Hashes of the stretches by which a line is known; the last ones go on with its first letters."""
 
-    return F.transform(words, groups)
+    def stretches(begin: str, width: int) -> Column:
+        round_trip = F.concat(F.col(line), F.lit(" "), F.substring(line, 1, width - 1))
+        return F.regexp_extract_all(round_trip, F.lit(f"{begin}(?=(.{{{width}}}))"), F.lit(1))
 
+    found = F.when(_unspaced(line), stretches("(?<! )", UNSPACED_WIDTH)).otherwise(stretches("(?<![^ ])", WIDTH))
+    hashes = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    return F.slice(F.sort_array(hashes), 1, DRAWS)
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
 
+def _groups(texts: DataFrame, copies: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """For each line with a similar earlier one, the first line that it is connected to.
 
-def _groups(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Smallest line that each distinct line is connected to by similar pairs, where not itself."""
-    samples = F.array_distinct(F.array_compact(F.array(*SAMPLES)))
+    A line is known by ``doc_id``, ``at`` and its ``letters``; exact copies take no part.
+    """
+    originals = (
+        _lines(texts, min_words)
+        .join(_by_document(copies, F.col("at")), "doc_id", "left")
+        .where(~F.coalesce(F.array_contains("places", F.col("at")), F.lit(False)))
+    )
     # Both uses of the entries read one shuffle.
-    entries = distinct.select("line", F.explode(samples).alias("bucket")).repartition("bucket")
-    ends = entries.groupBy("bucket").agg(
-        F.min("line").alias("first"), F.max("line").alias("last"), F.count(F.lit(1)).alias("members")
-    ).where("members > 1")
-    members = stage(entries.join(ends, "bucket"), "line-buckets")
-    met = members.select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
-    traits = distinct.select("line", "simhash", "letters")
-    side = lambda end: traits.select(*[F.col(c).alias(f"{c}_{end}") for c in traits.columns])
-    pairs = (
-        met.select(F.greatest("a", "b").alias("line_a"), F.least("a", "b").alias("line_b"))
-        .distinct()
-        .join(side("a"), "line_a")
-        .join(side("b"), "line_b")
-        .where(_promising(similarity))
-        .select(F.col("line_a").alias("a"), F.col("line_b").alias("b"))
+    entries = originals.select(
+        "doc_id", "at", F.length("line").alias("letters"), F.explode_outer(_samples("line")).alias("bucket")
+    ).repartition("bucket")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = stage(
+        entries.join(shared, "bucket").select("bucket", "members", F.struct("doc_id", "at", "letters").alias("line")),
+        "line-buckets",
     )
-    groups = connected_components(_confirmed(texts, distinct, stage(pairs, "line-pairs"), similarity))
+    ends = members.groupBy("bucket").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    met = members.join(ends, "bucket").select(F.col("line").alias("b"), F.explode(F.array("first", "last")).alias("a"))
+    pairs = met.where((F.col("a") != F.col("b")) & _as_long("a", "b", similarity))
+    pairs = stage(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
+    groups = connected_components(_confirmed(texts, pairs, similarity))
 
     crowded = members.where("members > 2").select("bucket", F.col("line").alias("doc_id"))
-    mixed = stage(mixed_buckets(crowded, groups), "mixed-line-buckets")
-    pairs = stage(_remaining_pairs(mixed.withColumnRenamed("doc_id", "line"), traits, similarity), "more-line-pairs")
-    links = stage(_confirmed(texts, distinct, pairs, similarity), "more-line-links")
+    mixed = stage(mixed_buckets(crowded, groups), "mixed-line-buckets").withColumnRenamed("doc_id", "line")
+    pairs = stage(_remaining_pairs(mixed, similarity), "more-line-pairs")
+    links = stage(_confirmed(texts, pairs, similarity), "more-line-links")
     return groups if links.isEmpty() else connected_components(links.unionByName(groups.toDF("a", "b")))
 
 
-def _promising(similarity: float) -> Column:
-    """Whether the lengths and SimHashes of lines ``_a`` and ``_b`` allow them to be similar."""
-    return (F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= MOST_BITS) & (
-        F.least("letters_a", "letters_b") >= similarity * F.greatest("letters_a", "letters_b")
-    )
+def _as_long(a: str, b: str, similarity: float) -> Column:
+    """Whether the lengths of two lines allow them to be similar."""
+    letters = [F.col(f"{line}.letters") for line in (a, b)]
+    return F.least(*letters) >= similarity * F.greatest(*letters)
 
 
-def _remaining_pairs(mixed: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
-    """Promising pairs of each line outside its bucket's largest group with all other groups.
+def _remaining_pairs(mixed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each line outside its bucket's largest group with the lines of all other groups.
 
     Large buckets are dealt in blocks of about ``BLOCK`` lines, each met by all lines outside
     the largest group, so that no task gets a whole bucket.
     """
-    known = stage(mixed.join(traits, "line"), "mixed-lines")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    columns = ["line", "component", "main", "simhash", "letters"]
+    columns = ["line", "component", "main"]
     side = lambda df, end: df.select("bucket", "block", *[F.col(c).alias(f"{c}_{end}") for c in columns])
-    every = side(known.withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int")), "a")
-    minor = side(known.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "b")
+    every = side(mixed.withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int")), "a")
+    minor = side(mixed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "b")
     once = (F.col("component_a") == F.col("main_a")) | (F.col("line_a") > F.col("line_b"))
     return (
         every.join(minor, ["bucket", "block"])
-        .where((F.col("component_a") != F.col("component_b")) & once & _promising(similarity))
+        .where((F.col("component_a") != F.col("component_b")) & once & _as_long("line_a", "line_b", similarity))
         .select(F.greatest("line_a", "line_b").alias("a"), F.least("line_a", "line_b").alias("b"))
         .distinct()
     )
 
 
-def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = distinct.join(needed, "line").select("line", "first.doc_id", "first.at")
-    by_doc = stage(places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "line")).alias("wanted")), "wanted-lines")
-    wanted = (
-        texts.join(bounded_broadcast(by_doc), "doc_id")
-        .withColumn("lines", F.split("text", "\n"))
-        .select(F.explode(F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["at"]).alias("raw")))).alias("w"))
-        .select("w.line", _normal(F.col("w.raw")).alias("words"))
+def _confirmed(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose edit distance is small enough."""
+    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().select("line.*"), "wanted-lines")
+    wanted = texts.join(_by_document(needed, F.struct("at", "letters")), "doc_id").withColumn("lines", F.split("text", "\n"))
+    found = F.transform(
+        "places",
+        lambda p: F.struct(
+            F.struct("doc_id", p["at"].alias("at"), p["letters"].alias("letters")).alias("line"),
+            _normal(F.get("lines", p["at"])).alias("text"),
+        ),
     )
-    wanted = stage(wanted, "line-texts")
-    # Unlike lines are told apart by their words, which costs far less than an edit distance.
-    split = [F.split(c, " ") for c in ("text_a", "text_b")]
-    words = [F.array_distinct(_words(F.col(c))) for c in ("text_a", "text_b")]
-    alike = 2 * F.size(F.array_intersect(*words)) >= F.greatest(*map(F.size, words))
-    most = F.floor((1 - similarity) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
+    wanted = stage(wanted.select(F.inline_outer(found)), "line-texts")
     # Replacing word by word is one way to edit, so its cost is never below the distance.
+    split = [F.split(c, " ") for c in ("text_a", "text_b")]
     costs = F.zip_with(*split, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b))))
     replaced = F.when(F.size(split[0]) == F.size(split[1]), F.aggregate(costs, F.lit(0), lambda total, c: total + c))
+    most = F.floor((1 - similarity) * F.greatest("a.letters", "b.letters")).cast("int")
     return (
         pairs.join(wanted.toDF("a", "text_a"), "a")
         .join(wanted.toDF("b", "text_b"), "b")
         .withColumn("most", most)
-        .where(
-            F.when(~alike, False)
-            .when(replaced <= F.col("most"), True)
-            .otherwise(F.expr("levenshtein(text_a, text_b, most)") >= 0)
-        )
+        .where(F.when(replaced <= F.col("most"), True).otherwise(F.expr("levenshtein(text_a, text_b, most)") >= 0))
         .select("a", "b")
     )
