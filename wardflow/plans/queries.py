@@ -44,6 +44,7 @@ from wardflow.operators.notes import (
 )
 from wardflow.operators.notes import note_text_features as note_features_of
 from wardflow.operators.outcomes import readmissions
+from wardflow.operators.release import identifier_residues, mark_releasable
 from wardflow.operators.sections import text_sections
 from wardflow.plans import acquire, clean, features as feat, model, reuse
 from wardflow.session import scratch_dir
@@ -634,6 +635,27 @@ def note_length_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.group_box_stats(_cleaned(spark, data_dir, ["gender", "text_chars"]), "gender", "text_chars")
 
 
+def deidentified_release(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cleaned admissions that can be released, and why others can't (job: writes the released table).
+
+    The released table has ten-year age bands for exact ages, and no ids, insurance or marital status.
+    """
+    band = (F.floor(F.col("age_at_admission") / 10) * 10).cast("bigint")
+    cleaned = _cleaned(spark, data_dir).withColumns(
+        {"age_band": band, "residues": identifier_residues(F.col("cleaned_text"))}
+    )
+    attributes = ["gender", "ethnicity", "language", "age_band"]
+    out = scratch_dir(spark, "deidentified_release")
+    marked = mark_releasable(cleaned.select("hadm_id", "subject_id", "residues", *attributes), attributes, k)
+    marked = materialize(
+        marked.select("hadm_id", "subject_id", "residues", "age_band", "patients", "released"), f"{out}/decisions"
+    )
+    hidden = ["subject_id", "hadm_id", "age_at_admission", "insurance", "marital_status", "residues"]
+    released = cleaned.join(marked.where("released").select("hadm_id"), "hadm_id", "left_semi").drop(*hidden)
+    released.write.parquet(f"{out}/released")
+    return marked
+
+
 def top_ethnicity_rows(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Cleaned admissions whose ethnicity is among the ``k`` most frequent, with its rank."""
     rows = bias.top_group_rows(_cleaned(spark, data_dir, ["hadm_id", "ethnicity", "text_chars"]), "ethnicity", k, "eth_rank")
