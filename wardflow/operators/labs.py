@@ -37,15 +37,15 @@ def lab_reasons(labs: DataFrame, items: DataFrame) -> DataFrame:
 def quarantine_rows(labs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per ``row_id`` with its columns, ``reasons``, ``quarantined`` and ``repeats``.
 
-    Reasons are computed row by row before the rows are grouped by ``row_id``; copies of a
-    row are identical, so any copy's values stand for the row, and map-side combining
-    keeps a large group of copies cheap.
+    Copies of a row are identical, so rows are grouped by all their columns. That takes a
+    hash aggregate, which combines copies before the shuffle and sorts nothing.
     """
     per_row = lab_reasons(labs, items)
-    return per_row.groupBy("row_id").agg(
-        *[F.any_value(c).alias(c) for c in per_row.columns if c != "row_id"],
-        (F.count(F.lit(1)) - 1).cast("bigint").alias("repeats"),
-    ).withColumn("quarantined", F.col("reasons") != F.lit(""))
+    return (
+        per_row.groupBy(*per_row.columns)
+        .agg((F.count(F.lit(1)) - 1).cast("bigint").alias("repeats"))
+        .withColumn("quarantined", F.col("reasons") != F.lit(""))
+    )
 
 
 def numeric_readings(labs: DataFrame, columns: Sequence[str]) -> DataFrame:
