@@ -66,6 +66,21 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, merged, turn):
         assert got == _counted(rows, least, percent, top)
 
 
+def test_rare_words_do_not_widen_the_filters(spark):
+    rare = " ".join(f"rare{i}" for i in range(5000))
+    docs = spark.createDataFrame([(0, f"one two {rare}", "en"), (1, "one two. " * 20, "en")], "doc_id int, text string, lang string")
+    widths = []
+    with pytest.MonkeyPatch.context() as patch:
+        counted = collocations._counted
+        patch.setattr(collocations, "_counted", lambda coded, bits, *rest: widths.append(bits) or counted(coded, bits, *rest))
+        assert [r["phrase"] for r in phrase_collocations(docs).collect()] == ["one two"]
+    assert widths[0] <= 2
+
+
+def test_filters_of_a_large_corpus_are_written_once():
+    assert collocations._depths(22, 2_000_000_000) == [10]
+
+
 def test_no_documents_and_no_phrases(spark):
     docs = spark.createDataFrame([(1, "one word", "en")], "doc_id bigint, text string, lang string")
     assert phrase_collocations(docs).collect() == [] and phrase_collocations(docs.limit(0)).collect() == []

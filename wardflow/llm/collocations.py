@@ -22,8 +22,10 @@ from wardflow.llm.stage import map_groups, stage
 
 PORTION = 8 << 20
 # Phrases that one task merges at a time, and the bits by which each turn cuts the ranges.
+# Every turn writes all filters anew. With 12 bits a portion's filter still holds some hundred
+# phrases a range, and corpora of up to 2**33 words need a single turn.
 MERGED = 1 << 21
-TURN = 8
+TURN = 12
 SIZES = (2, 3)
 
 _FILTER = "size int, range long, origin long, runs binary, remainders binary, counts binary"
@@ -55,8 +57,7 @@ def phrase_collocations(docs: DataFrame, least: int = 10, percent: int = 50, top
     ).select("portion", "place", "entry.*")
     words = stage(
         entries.groupBy(F.col("langs").alias("lang"), F.col("words").alias("word"))
-        .agg(F.sum("times").alias("n"))
-        .withColumn("at", F.monotonically_increasing_id()),
+        .agg(F.sum("times").alias("n")),
         "words",
     )
     known, bits = _numbered(words.where(F.col("n") >= least))
@@ -101,19 +102,22 @@ def _portion(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch | None:
     lengths = np.flatnonzero(last) + 1 - starts
     lowered = (raw + (capitals(raw).astype(np.uint8) << np.uint8(5)))[solid]
     offsets = np.concatenate([[0], np.cumsum(lengths)])
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
+    breaks = np.flatnonzero((piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])) + 1
+    # Several tasks share an executor's memory.
+    del kind, solid, first, last, piece, lengths
     words = pa.Array.from_buffers(
         pa.large_string(), starts.size, [None, pa.py_buffer(offsets), pa.py_buffer(lowered)]
     ).dictionary_encode()
-    owner = np.searchsorted(bounds, starts, side="right") - 1
     spoken = langs.dictionary_encode()
     keys = spoken.indices.to_numpy()[owner].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+    del owner
     keys, numbers, times = np.unique(keys, return_inverse=True, return_counts=True)
     # Frequent words get small numbers, which compress well.
     order = np.argsort(-times, kind="stable")
     rank = np.empty(order.size, np.int64)
     rank[order] = np.arange(order.size)
-    piece = np.cumsum(kind == 2)[starts]
-    breaks = np.flatnonzero((piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])) + 1
     sequence = np.insert(rank[numbers] + 1, breaks, 0).astype("<u4")
     lang, word = np.divmod(keys[order], len(words.dictionary))
     lists = [spoken.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word)).cast(pa.string()), pa.array(times[order])]
@@ -134,11 +138,12 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def _numbered(words: DataFrame) -> tuple[DataFrame, int]:
-    """``words`` with short ids in place of ``at``, and the bits that these take.
+    """``words`` with short ids, and the bits that these take.
 
-    ``at`` holds the number of the partition that wrote a word, and its row there in the
-    lower 33 bits.
+    Filters have a slot for every possible id, so only the given words are numbered. ``at``
+    holds the number of the partition that wrote a word, and its row there in the lower 33 bits.
     """
+    words = stage(words.withColumn("at", F.monotonically_increasing_id()), "numbered-words")
     row = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
     part = F.shiftright("at", 33)
     most = words.agg(F.max(row), F.max(part)).first()
@@ -146,13 +151,18 @@ def _numbered(words: DataFrame) -> tuple[DataFrame, int]:
     return words.select("lang", "word", "n", (part * F.lit(1 << low) + row).alias("id")), max(low + high, 1)
 
 
+def _depths(bits: int, total: int) -> list[int]:
+    """Bits by which the ranges are cut after each turn of merging."""
+    depth = min(bits, (total // MERGED).bit_length())
+    return [*range(TURN, depth, TURN), depth]
+
+
 def _counted(coded: DataFrame, bits: int, total: int, least: int) -> DataFrame:
     """Phrases with ``least`` occurrences as word ids ``w1``, ``w2``, ``w3`` (null for two) and ``f``.
 
     ``total`` bounds the phrases of each size; ranges are cut until one holds ``MERGED``.
     """
-    depth = min(bits, max(total // MERGED, 0).bit_length())
-    depths = [*range(TURN, depth, TURN), depth]
+    depths = _depths(bits, total)
     forms = {size: Permutation(size, bits) for size in SIZES}
 
     def cut(counters: Counters, size: int, origin: int, depth: int) -> Iterator[tuple]:
