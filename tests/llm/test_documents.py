@@ -114,6 +114,20 @@ def test_long_lines_meet_whatever_their_number_of_words(spark):
     assert sum(r["n_dropped"] for r in got) >= 0.8 * len(lines)
 
 
+def test_lines_meet_their_copies_with_a_letter_changed_in_every_third_word(spark):
+    lines = [(_text(1000 * n + s, n), n) for n in (6, 12, 15, 30, 60) for s in range(30)]
+    copies = [" ".join(w[:-1] + "z" if at % 3 == 0 else w for at, w in enumerate(line.split())) for line, _ in lines]
+    got = drop_repeated_lines(_docs(spark, [*[line for line, _ in lines], *copies])).collect()
+    found = {n: sum(r["n_dropped"] for r in got if lines[r["doc_id"] % len(lines)][1] == n) for _, n in lines}
+    assert all(n_found >= 27 for n_found in found.values()), found
+
+
+def test_lines_of_one_repeated_word_meet_their_near_copies(spark):
+    lines = [" ".join([word] * 60) for word in ("barn", "delst", "fikol", "gunar", "kimest")]
+    got = drop_repeated_lines(_docs(spark, [*lines, *[f"{line} other" for line in lines]])).collect()
+    assert [r["n_dropped"] for r in sorted(got, key=lambda r: r["doc_id"])] == [0] * 5 + [1] * 5
+
+
 def test_mix_meets_reshared_targets(spark):
     texts = [_text(i, 40 + i) for i in range(90)] + [None, ""]
     names = ["b", "a", None]
