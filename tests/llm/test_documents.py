@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from wardflow.llm import near_lines, piece_transducer
 from wardflow.llm.language import fit_languages, identify_language
 from wardflow.llm.near_documents import near_duplicate_documents
 from wardflow.llm.near_lines import drop_repeated_lines
@@ -100,6 +101,20 @@ def test_similar_lines_meet_among_unlike_ones_with_the_same_phrase(spark):
     assert sorted(r["doc_id"] for r in got if r["n_dropped"]) == [40 + s for s in range(40)]
 
 
+def test_unlike_lines_with_a_common_passage_are_told_apart_early(spark, monkeypatch):
+    own = [[f"{word}{s}" for word in _text(s, 30).split()] for s in range(150)]
+    lines = [" ".join([*words[: s % 30], _text(99, 20), *words[s % 30 :]]) for s, words in enumerate(own)]
+    compared, confirmed = [], near_lines._confirmed
+
+    def counted(known, pairs, similarity):
+        compared.append(pairs.count())
+        return confirmed(known, pairs, similarity)
+
+    monkeypatch.setattr(near_lines, "_confirmed", counted)
+    assert all(r["n_dropped"] == 0 for r in drop_repeated_lines(_docs(spark, lines)).collect())
+    assert compared[-1] < len(lines)
+
+
 def test_lines_without_spaces_are_compared_by_letters(spark):
     letters = [chr(0x4E00 + at) for at in np.random.default_rng(4).integers(0, 3000, 60)]
     line = "".join(letters[:30]) + "，" + "".join(letters[30:]) + "。"
@@ -186,6 +201,15 @@ def test_pieces_equal_the_library_and_come_back(spark):
         assert (row["pieces"], row["text"]) == (library.encode(text), text)
 
 
+def test_encoder_remembers_a_bounded_number_of_words(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(piece_transducer, "_MOST_CACHED", 50)
+    text = " ".join(f"{a}{b}" for a in WORDS[:30] for b in WORDS[:30])
+    machine = piece_transducer.compile_transducer(path)
+    assert machine.encode(f"{text} {text}") == sentencepiece.SentencePieceProcessor(model_file=path).encode(f"{text} {text}")
+    assert len(machine.cache) + len(machine.older) <= 100
+
+
 def test_quality_separates_marked_texts_and_scores_odd_ones(spark):
     texts = [_text(i, 50) if i % 3 else _text(i, 50).replace(" ", "### ").upper() for i in range(300)]
     docs = _docs(spark, [*texts, *ODD])
